@@ -64,6 +64,39 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class Staging:
+    """Intermediate tables of one run, written once under a shared folder and read back.
+
+    Writing a DataFrame as Parquet cuts its lineage with one computation
+    (a checkpoint computes it twice unless cached) and survives executor
+    loss. ``close`` deletes only the folders this object wrote.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = f"{base.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+        self._written: list[str] = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.base}/{name}-{len(self._written)}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        if not self._written:
+            return
+        jpath, fs = _fs(self.spark, self.base)
+        fs.delete(jpath, True)
+        self._written.clear()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
