@@ -189,3 +189,23 @@ def project_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out.select(
         "project_name", "project_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+def sigma_clipped_item_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per lot and measurement: mean and spread after iterative three-sigma clipping."""
+    from wafermill.session import Staging, shared_folder
+
+    staging = Staging(spark, shared_folder(spark))
+    out = stats.sigma_clip(_replay(spark, landing_dir).test_data, ["project_id", "lot", "measurement"], staging)
+    # Results are small (one row per group); collect-free copy into a final staged table.
+    return staging.keep(out, "clip_result")
+
+
+def item_pair_correlation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per lot: the correlation of every pair of measurements over the dies having both."""
+    return stats.pair_correlation(_replay(spark, landing_dir).test_data, ["project_id", "lot"], ["wafer", "x", "y"])
+
+
+def die_parameter_pivot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each die as one row, with its readings as a map from measurement name to value."""
+    return stats.die_readings(_replay(spark, landing_dir).test_data, [*WAFER_KEY, "x", "y"])
