@@ -70,6 +70,21 @@ def with_positions(info: DataFrame, kind: str) -> DataFrame:
     return info.withColumns(cols)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer partitions than cores.
+
+    Conversion is the costly per-line step; a landing table written as one
+    large row group would otherwise convert in a single task. The hash on
+    (load_id, line_no) is also the clustering that collapsing landing-retry
+    copies needs, so that later step adds no shuffle. Scans of large tables
+    already have enough partitions and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "load_id", "line_no")
+
+
 def data_lines(lines: DataFrame, info: DataFrame, load_rows: int | None = None) -> DataFrame:
     """Lines of the given loads other than line 1 and exact copies of it, with the load's columns.
 
@@ -77,10 +92,23 @@ def data_lines(lines: DataFrame, info: DataFrame, load_rows: int | None = None)
     by a broadcast when its size (at most ``load_rows``) is small, else by
     a shuffle.
     """
-    joined = join_small(lines, info, "load_id", rows=load_rows)
+    joined = join_small(spread(lines), info, "load_id", rows=load_rows)
     return joined.where((F.col("line_no") != 1) & (F.col("line") != F.col("header_line")))
 
 
+def _converted(df: DataFrame, fields: dict[str, Column], drop: tuple[str, ...]) -> DataFrame:
+    """Attach the converted fields of each line, computed once per line.
+
+    The fields are produced by a one-row generator over a struct: filters
+    on them (accepted lines, rejected lines) then stay above the
+    conversion instead of being copied, conversion and all, into the scan
+    or join below it.
+    """
+    keep = [c for c in df.columns if c not in drop and c not in fields]
+    one = F.array(F.struct(*[e.alias(n) for n, e in fields.items()]))
+    return df.select(*keep, F.inline(one))
+
+
 def _last_reached(positions: str, n_cells: Column) -> Column:
     return F.array_max(F.filter(F.col(positions), lambda p: p < n_cells))
 
@@ -110,7 +138,7 @@ def parse_measurement_lines(lines: DataFrame) -> DataFrame:
     for cond, label in reversed(checks):
         reason = F.when(cond, F.lit(label)).otherwise(reason)
     touched = raw["lot"].isNotNull() & raw["wafer"].isNotNull()
-    df = df.withColumns({
+    return _converted(df, {
         "lot": F.when(touched, trim_cell(raw["lot"])),
         "wafer": F.when(touched, trim_cell(raw["wafer"])),
         "x": x,
@@ -121,8 +149,8 @@ def parse_measurement_lines(lines: DataFrame) -> DataFrame:
         "yield_defaulted": ~present["yield"],
         "touched": touched,
         "reason": reason,
-    })
-    return df.withColumn("accepted", F.col("reason").isNull()).drop("cells")
+        "accepted": reason.isNull(),
+    }, ("cells",))
 
 
 def parse_item_lines(lines: DataFrame) -> DataFrame:
@@ -147,8 +175,8 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
         .when(n > F.size("names"), F.lit("too many cells"))
     )
     cols["reason"] = reason
-    df = df.withColumns(cols)
-    return df.withColumn("accepted", F.col("reason").isNull()).drop("cells")
+    cols["accepted"] = reason.isNull()
+    return _converted(df, cols, ("cells",))
 
 
 def parse_dut_lines(lines: DataFrame) -> DataFrame:
@@ -173,7 +201,8 @@ def parse_dut_lines(lines: DataFrame) -> DataFrame:
     )
     mod_pos = last_non_blank("ps_module")
     dt_pos = last_non_blank("ps_designType")
-    df = df.withColumns({
+    reason = F.when(~cell_present(name_cell), F.lit("missing cellName"))
+    return _converted(df, {
         "dut_name": name_cell,
         "module": F.coalesce(trim_cell(F.get(cells, mod_pos)), F.lit("")),
         "module_defaulted": mod_pos.isNull(),
@@ -183,9 +212,9 @@ def parse_dut_lines(lines: DataFrame) -> DataFrame:
             F.transform(keep, lambda i: F.get(names, i)),
             F.transform(keep, lambda i: trim_cell(F.get(cells, i))),
         ),
-        "reason": F.when(~cell_present(name_cell), F.lit("missing cellName")),
-    })
-    return df.withColumn("accepted", F.col("reason").isNull()).drop("cells")
+        "reason": reason,
+        "accepted": reason.isNull(),
+    }, ("cells",))
 
 
 PARSERS = {
