@@ -105,16 +105,19 @@ class Replay:
 
     @property
     def wafers(self) -> DataFrame:
-        """The stored wafers table: every touched wafer, recounted over the final readings."""
+        """The stored wafers table: every touched wafer, recounted over the final readings.
+
+        Counts need only which keys are stored, not their values, so the
+        touched lines reduce to distinct keys (a hash aggregation); lines
+        that touch a wafer without converting add a marker key with null
+        x, y and measurement, so one scan of the lines feeds the summary.
+        """
         lines = self.lines("test_data").where("touched")
-        key = schemas.KEYS["test_data"]
         marked = lines.select(
             "project_id", "lot", "wafer",
             *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("x", "y", "measurement")],
-            "load_order", "line_no", "value", "yield_type",
-        )
-        reduced = latest_per_key(marked, key, ["value"], LATEST)
-        return wafer_summary_from_marked(reduced)
+        ).distinct()
+        return wafer_summary_from_marked(marked)
 
     @property
     def lots(self) -> DataFrame:
