@@ -89,3 +89,31 @@ def top_failing_items(screen: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("project_id").orderBy(F.desc("hard_fails"), F.asc("measurement"))
     ranked = per_item.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("project_id", "rank", "measurement", "hard_fails", "wafers")
+
+
+def process_capability(readings: DataFrame, test_items: DataFrame, by, item_rows: int | None = None) -> DataFrame:
+    """Process capability of each measurement per group against its item's spec (hard) limits.
+
+    Over finite readings: cp = (hard_high - hard_low) / (6 * stddev) when
+    both limits are numbers; cpk = min(hard_high - mean, mean - hard_low)
+    / (3 * stddev) over the limits that are numbers (one-sided when only
+    one is). Both are null when stddev is null or 0 or no limit applies.
+    stddev is the sample standard deviation. Moments are combined
+    map-side; the catalog joins the small per-group result.
+    """
+    from wafermill.functions.cells import is_finite
+
+    finite = F.when(is_finite("value"), F.col("value"))
+    moments = readings.groupBy(*by, "measurement").agg(
+        F.count(finite).alias("n_finite"), F.avg(finite).alias("mean"), F.stddev_samp(finite).alias("stddev")
+    )
+    limits = test_items.select("project_id", F.col("item").alias("measurement"), "hard_low", "hard_high")
+    out = join_small(moments, limits, ["project_id", "measurement"], rows=item_rows)
+    lo, hi, m, s = F.col("hard_low"), F.col("hard_high"), F.col("mean"), F.col("stddev")
+    ok = s.isNotNull() & (s > 0)
+    upper = F.when(_is_number(hi), (hi - m) / (F.lit(3.0) * s))
+    lower = F.when(_is_number(lo), (m - lo) / (F.lit(3.0) * s))
+    cpk = F.when(ok, F.least(upper, lower))
+    cp = F.when(ok & _is_number(lo) & _is_number(hi), (hi - lo) / (F.lit(6.0) * s))
+    return out.select(*by, "measurement", "n_finite", "mean", "stddev", "hard_low", "hard_high",
+                      cp.alias("cp"), cpk.alias("cpk"))

@@ -209,3 +209,9 @@ def item_pair_correlation(spark: SparkSession, landing_dir: str) -> DataFrame:
 def die_parameter_pivot(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each die as one row, with its readings as a map from measurement name to value."""
     return stats.die_readings(_replay(spark, landing_dir).test_data, [*WAFER_KEY, "x", "y"])
+
+
+def lot_item_cpk(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per lot and catalogued measurement: Cp and Cpk of the finite readings against the spec limits."""
+    r = _replay(spark, landing_dir)
+    return screening.process_capability(r.test_data, r.test_items, ["project_id", "lot"], _item_rows(r))
