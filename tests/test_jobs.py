@@ -1,4 +1,7 @@
-"""Loading files into stored tables: errors, idempotence, isolation and resume."""
+"""Loading files into stored tables: errors, idempotence, isolation and resume.
+
+All files and rows below are made up for the tests.
+"""
 
 import os
 import uuid
