@@ -33,8 +33,12 @@ def store(spark, tmp_folder):
     return root
 
 
+def _norm(v):
+    return "NaN" if isinstance(v, float) and v != v else v
+
+
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted(tuple(_norm(v) for v in r) for r in df.collect())
 
 
 def test_load_file_errors(spark, tmp_folder, store):
@@ -134,3 +138,22 @@ def test_apply_landing_resumes_and_matches_replay(spark, tmp_folder):
     assert _rows(s.table("test_data")) == _rows(expected.test_data)
     q = {(r["load_id"], r["line_no"]): r["reason"] for r in s.quarantine().collect()}
     assert q == {(104, 4): "bad x"}
+
+
+def test_upsert_queries_match_replay(spark, data_dir):
+    from wafermill.plans import jobs, tables
+
+    root = f"{data_dir}/sf0.001"
+    pairs = [
+        (jobs.upsert_test_items, tables.load_test_items),
+        (jobs.upsert_test_data, tables.load_test_data),
+        (jobs.upsert_wafers, tables.wafer_summary),
+        (jobs.upsert_lots, tables.lot_summary),
+    ]
+    for upserted, replayed in pairs:
+        assert _rows(upserted(spark, root)) == _rows(replayed(spark, root)), upserted.__name__
+    a = jobs.upsert_duts(spark, root).select("project_id", "dut_name", "module", "design_type",
+                                             F.array_sort(F.map_entries("attributes")))
+    b = tables.load_duts(spark, root).select("project_id", "dut_name", "module", "design_type",
+                                             F.array_sort(F.map_entries("attributes")))
+    assert _rows(a) == _rows(b)
