@@ -9,7 +9,7 @@ from wafermill.operators.summaries import lot_summary as _lot_summary
 from wafermill.operators.summaries import wafer_counts
 from wafermill.plans.replay import Replay
 from wafermill.schemas import WAFER_KEY
-from wafermill.sources.landing import landing
+from wafermill.sources.landing import LoadsView, landing
 
 
 def _replay(spark: SparkSession, landing_dir: str) -> Replay:
@@ -61,12 +61,12 @@ def keyed_table_scan(spark: SparkSession, landing_dir: str, project_name: str =
                      lot: str = "MON0001.00") -> DataFrame:
     """The stored readings of one lot of one project, selected by key equality.
 
-    Defaults to the monitor lot of the main logic project. The lot filter
-    is applied to converted lines before the keyed reduction, and the
-    project filter to the per-load side, so only that project's loads are
-    reduced.
+    Defaults to the monitor lot of the main logic project. Only the loads
+    submitted under that exact project name are replayed (the per-load
+    side of the broadcast join drops every other load's lines before
+    conversion), and the lot filter applies before the keyed reduction.
     """
-    r = _replay(spark, landing_dir)
-    pid = r.landing.projects().where(F.col("project_name") == project_name).select("project_id")
+    land = landing(spark, landing_dir)
+    r = Replay(LoadsView(land, land.loads().where(F.col("project_name") == project_name)))
     data = r.test_data.where(F.col("lot") == lot)
-    return data.join(pid, "project_id", "left_semi").select("wafer", "x", "y", "measurement", "value")
+    return data.select("wafer", "x", "y", "measurement", "value")

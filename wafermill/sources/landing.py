@@ -48,6 +48,29 @@ def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+class LoadsView:
+    """A landing area restricted to some of its loads (a micro-batch, one project).
+
+    The line tables are narrowed by a semi-join on load_id, so every plan
+    built on the view converts only the lines of those loads.
+    """
+
+    def __init__(self, land: Landing, loads: DataFrame):
+        self._land = land
+        self._loads = loads
+        self.spark = land.spark
+        self.root = land.root
+
+    def projects(self) -> DataFrame:
+        return self._land.projects()
+
+    def loads(self) -> DataFrame:
+        return self._loads
+
+    def lines(self, kind: str) -> DataFrame:
+        return self._land.lines(kind).join(self._loads.select("load_id"), "load_id", "left_semi")
+
+
 def load_order(loads: DataFrame) -> DataFrame:
     """Loads with their landing order as one sortable struct: (loaded_at, load_id)."""
     return loads.withColumn("load_order", F.struct("loaded_at", "load_id"))
