@@ -179,3 +179,21 @@ def test_pair_correlation_chunks_merge(spark):
     assert one[("a", "b")][0] == many[("a", "b")][0] == 18
     assert many[("a", "b")][1] == pytest.approx(one[("a", "b")][1], abs=1e-9)
     assert one[("a", "b")][1] > 0.9
+
+
+def test_exact_median_hot_group(spark):
+    import random
+
+    from wafermill.operators.stats import _exact_median
+
+    rnd = random.Random(3)
+    rows = [("hot", float(rnd.randint(0, 500))) for _ in range(20001)]
+    rows += [("even", v) for v in (4.0, 1.0, 3.0, 2.0)]
+    rows += [("one", 7.0)]
+    rows += [("ties", 5.0)] * 9 + [("ties", 1.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r["g"]: (r["median"], r["_n"]) for r in _exact_median(df, ["g"], "value").collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert got == {g: (statistics.median(v), len(v)) for g, v in groups.items()}
