@@ -197,3 +197,16 @@ def test_exact_median_hot_group(spark):
     for g, v in rows:
         groups.setdefault(g, []).append(v)
     assert got == {g: (statistics.median(v), len(v)) for g, v in groups.items()}
+
+
+def test_running_sums_hot_group(spark):
+    from wafermill.operators.ordered import running_sums
+
+    rows = [("hot", i, i % 7) for i in range(5000)] + [("small", i, 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, t int, v long")
+    got = {(r["g"], r["t"]): r["cum"] for r in running_sums(df, ["g"], ["t"], {"v": "cum"}).collect()}
+    want, acc = {}, {}
+    for g, t, v in rows:
+        acc[g] = acc.get(g, 0) + v
+        want[(g, t)] = acc[g]
+    assert got == want

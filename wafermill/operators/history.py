@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -75,20 +75,18 @@ def refresh_history(touches: DataFrame, firsts: DataFrame, group: Sequence[str],
     load. Rows are never deleted, so a count after load L is the sum of
     new items over loads up to L: a running sum per group, ordered by
     landing order, with a load's own new items counted before its touch.
-    The window sees one row per (group, load), never per reading.
+    Rows are one per (group, load), never per reading, and the running
+    sums stay distributed even for a group touched by very many loads.
     """
+    from wafermill.operators.ordered import running_sums
+
     count_cols = list(outputs)
     events = firsts.select(*group, "load_order", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("load_id"),
                            *[F.col(c).cast("long").alias(c) for c in count_cols])
     marks = touches.select(*group, "load_order", F.lit(1).alias("_kind"), "load_id",
                            *[F.lit(0).cast("long").alias(c) for c in count_cols])
-    w = (Window.partitionBy(*group).orderBy("load_order", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = events.unionByName(marks)
-    running = both.select(
-        "load_id", *group, "_kind",
-        *[F.sum(c).over(w).alias(name) for c, name in outputs.items()],
-    )
+    running = running_sums(both, group, ["load_order", "_kind"], outputs)
     return running.where(F.col("_kind") == 1).select(
         "load_id", *group, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in outputs.values()]
     )
