@@ -105,9 +105,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a local path can be used by Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["BROADCAST_MAX_ROWS", "join_small", "new_work_folder", "path_exists", "shared_folder", "local_path"]
+__all__ = ["BROADCAST_MAX_ROWS", "Staging", "join_small", "new_work_folder", "path_exists", "shared_folder"]

@@ -35,14 +35,6 @@ class Landing:
         """Raw lines of the files of one loader kind, copies from landing retries included."""
         return self._table(schemas.LINE_TABLE[kind], schemas.LINES)
 
-    def all_lines(self) -> DataFrame:
-        """Raw lines of every file, of all kinds."""
-        frames = [self.lines(k) for k in schemas.KINDS]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
 
 def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
