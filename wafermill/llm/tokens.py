@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 
 END = 1  # closes every document
 _SEPARATOR = "<|endoftext|>"
+_SMALL = re.compile("[a-zß-öø-ÿ]+").fullmatch  # Latin small letters, which normalisation leaves alone
 
 
 def default_tokenizer() -> str:
@@ -28,9 +30,14 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, max_words: int = 800_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # the same model without the steps that change nothing in words of small letters only
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.max_words = max_words
         self.separator = self.tokenizer.token_to_id(_SEPARATOR)
         self._forget()
@@ -40,23 +47,24 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        if self.separator is None or any("<|" in w for w in words):
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_words(self, tokenizer, words: list[str]) -> list[np.ndarray]:
+        if self.separator is None:
+            return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         out = []
         for at in range(0, len(words), 2000):
-            group = words[at : at + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([_SEPARATOR.join(group)], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.separator)
-            parts = np.split(ids, cuts)
-            out += [parts[0], *(p[1:] for p in parts[1:])]
+            joined = _SEPARATOR.join(words[at : at + 2000])
+            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            cuts = [-1, *np.flatnonzero(ids == self.separator).tolist(), len(ids)]
+            out += [ids[a + 1 : b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return out
 
     def _learn(self, words: list[str]) -> None:
-        odd = [w for w in words if "<|" in w]
-        plain = [w for w in words if "<|" not in w]
-        found = self._encode_words(plain) + (self._encode_words(odd) if odd else [])
-        for w in plain + odd:
+        letters, others, special = [], [], []
+        for w in words:
+            (special if "<|" in w else letters if _SMALL(w) else others).append(w)
+        found = self._encode_words(self.letters, letters) + self._encode_words(self.tokenizer, others)
+        found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(special, add_special_tokens=False)]
+        for w in letters + others + special:
             self.slots[w] = len(self.slots)
         self.ids = np.concatenate([self.ids, *found])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(f) for f in found])])
@@ -83,7 +91,7 @@ class WordEncoder:
         return self.ids[where], sums[ends]
 
 
-def slices(batch: pa.RecordBatch, column: int, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, max_bytes: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``max_bytes``, so that a worker's arrays stay small."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0
