@@ -86,7 +86,7 @@ def refresh_history(touches: DataFrame, firsts: DataFrame, group: Sequence[str],
     marks = touches.select(*group, "load_order", F.lit(1).alias("_kind"), "load_id",
                            *[F.lit(0).cast("long").alias(c) for c in count_cols])
     both = events.unionByName(marks)
-    running = running_sums(both, group, ["load_order", "_kind"], outputs)
+    running = running_sums(both, group, ["load_order", "_kind"], outputs, F.date_trunc("hour", "load_order.loaded_at"))
     return running.where(F.col("_kind") == 1).select(
         "load_id", *group, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in outputs.values()]
     )

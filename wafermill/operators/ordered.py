@@ -1,38 +1,35 @@
 """Running sums within groups that stay distributed when one group is huge.
 
-A window partitioned by group puts each group in one task. Here rows are
-range-partitioned by (group, order) instead, so a large group spreads
-over many partitions in order; each partition sums its rows locally and
-a small table of per-(group, partition) totals supplies the offset of
-everything in earlier partitions.
+A window partitioned by group puts each group in one task. Here a group is
+cut into steps, ranges of its order computed from the rows themselves, such as
+hours. Each step sums its own rows; a small table of per-(group, step) totals
+supplies the sum of everything in earlier steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, str]) -> DataFrame:
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, str], step: Column) -> DataFrame:
     """Add, per row, the sum of each value column over the rows of its group up to and including it.
 
-    ``order`` must order the rows of a group totally. ``values`` maps an
-    input column to the name of its running-sum column.
+    ``order`` must order the rows of a group totally, and ``step`` must never
+    fall along it. ``values`` maps an input column to the name of its
+    running-sum column.
     """
-    keys, order = list(group), list(order)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
-    local_w = (Window.partitionBy(*keys, "_pid").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = tagged.withColumns({f"_l_{c}": F.sum(c).over(local_w) for c in values})
-    totals = tagged.groupBy(*keys, "_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in values])
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    keys = list(group)
+    tagged = df.withColumn("_step", step)
+    within = Window.partitionBy(*keys, "_step").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumns({f"_l_{c}": F.sum(c).over(within) for c in values})
+    totals = tagged.groupBy(*keys, "_step").agg(*[F.sum(c).alias(f"_t_{c}") for c in values])
+    before = Window.partitionBy(*keys).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in values]
+        *keys, "_step", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in values]
     )
-    out = local.join(offsets, [*keys, "_pid"])
+    out = local.join(offsets, [*keys, "_step"])
     out = out.withColumns({name: F.col(f"_l_{c}") + F.col(f"_o_{c}") for c, name in values.items()})
-    drop = ["_pid", *[f"_l_{c}" for c in values], *[f"_o_{c}" for c in values]]
-    return out.drop(*drop)
+    return out.drop("_step", *[f"_l_{c}" for c in values], *[f"_o_{c}" for c in values])
