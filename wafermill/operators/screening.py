@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wafermill.functions.cells import is_finite
 from wafermill.session import join_small
 
 
@@ -101,8 +102,6 @@ def process_capability(readings: DataFrame, test_items: DataFrame, by, item_rows
     stddev is the sample standard deviation. Moments are combined
     map-side; the catalog joins the small per-group result.
     """
-    from wafermill.functions.cells import is_finite
-
     finite = F.when(is_finite("value"), F.col("value"))
     moments = readings.groupBy(*by, "measurement").agg(
         F.count(finite).alias("n_finite"), F.avg(finite).alias("mean"), F.stddev_samp(finite).alias("stddev")
@@ -117,3 +116,13 @@ def process_capability(readings: DataFrame, test_items: DataFrame, by, item_rows
     cp = F.when(ok & _is_number(lo) & _is_number(hi), (hi - lo) / (F.lit(6.0) * s))
     return out.select(*by, "measurement", "n_finite", "mean", "stddev", "hard_low", "hard_high",
                       cp.alias("cp"), cpk.alias("cpk"))
+
+
+def limit_position(lots: DataFrame, items: DataFrame, item_rows: int | None = None) -> DataFrame:
+    """Each lot's ``mean`` as a position in its item's spec window; items without a finite window are left out."""
+    window = items.where(is_finite("hard_low") & is_finite("hard_high") & (F.col("hard_low") < F.col("hard_high"))).select(
+        "project_id", F.col("item").alias("measurement"), "hard_low", "hard_high"
+    )
+    joined = join_small(lots, window, ["project_id", "measurement"], rows=item_rows)
+    position = (F.col("mean") - F.col("hard_low")) / (F.col("hard_high") - F.col("hard_low"))
+    return joined.select("project_id", "lot", "measurement", "n_finite", "mean", "hard_low", "hard_high", position.alias("position"))

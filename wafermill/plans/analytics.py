@@ -177,15 +177,15 @@ def project_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("loads"),
         F.count_if(F.col("status") == "format_error").alias("failed_loads"),
     )
-    tables = {
-        "duts": r.duts, "test_items": r.test_items, "test_data": r.test_data,
-        "wafers": r.wafers, "lots": r.lots,
-    }
+    # The wafers table tells the other two counts: every reading and every lot belongs to a wafer in it.
+    measured = r.wafers.groupBy("project_id").agg(
+        F.sum("test_cnt").alias("test_data"), F.count(F.lit(1)).alias("wafers"), F.count_distinct("lot").alias("lots")
+    )
     out = join_small(projects, status, "project_name", "left", rows=r.load_rows)
-    for name, df in tables.items():
-        counts = df.groupBy("project_id").agg(F.count(F.lit(1)).alias(name))
-        out = out.join(counts, "project_id", "left")
-    cols = ["loads", "failed_loads", *tables]
+    for name, df in (("duts", r.duts), ("test_items", r.test_items)):
+        out = out.join(df.groupBy("project_id").agg(F.count(F.lit(1)).alias(name)), "project_id", "left")
+    out = out.join(measured, "project_id", "left")
+    cols = ["loads", "failed_loads", "duts", "test_items", "test_data", "wafers", "lots"]
     return out.select(
         "project_name", "project_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
@@ -197,8 +197,10 @@ def sigma_clipped_item_stats(spark: SparkSession, landing_dir: str) -> DataFrame
 
     staging = Staging(spark, shared_folder(spark))
     out = stats.sigma_clip(_replay(spark, landing_dir).test_data, ["project_id", "lot", "measurement"], staging)
-    # Results are small (one row per group); collect-free copy into a final staged table.
-    return staging.keep(out, "clip_result")
+    # One row per group; the readings and the rounds behind it are no longer needed.
+    result = staging.keep(out, "clip_result")
+    staging.close(but=1)
+    return result
 
 
 def item_pair_correlation(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -215,3 +217,16 @@ def lot_item_cpk(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per lot and catalogued measurement: Cp and Cpk of the finite readings against the spec limits."""
     r = _replay(spark, landing_dir)
     return screening.process_capability(r.test_data, r.test_items, ["project_id", "lot"], _item_rows(r))
+
+
+def wafer_radial_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per wafer, measurement and ring around the wafer centre: dies with a finite reading and their mean."""
+    readings = _replay(spark, landing_dir).test_data.where(is_finite("value"))
+    return stats.radial_profile(readings, [*WAFER_KEY, "measurement"])
+
+
+def lot_limit_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Where each lot's mean lies between the spec limits of its measurement: 0 at the low one, 1 at the high one."""
+    r = _replay(spark, landing_dir)
+    lots = stats.item_stats(r.test_data, ["project_id", "lot", "measurement"]).where("n_finite >= 1")
+    return screening.limit_position(lots, r.test_items, _item_rows(r))

@@ -89,12 +89,13 @@ class Staging:
         self._written.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def close(self) -> None:
-        if not self._written:
-            return
-        jpath, fs = _fs(self.spark, self.base)
-        fs.delete(jpath, True)
-        self._written.clear()
+    def close(self, but: int = 0) -> None:
+        """Delete the stored tables, except the last ``but`` of them."""
+        done = self._written[: len(self._written) - but]
+        for path in done:
+            jpath, fs = _fs(self.spark, path)
+            fs.delete(jpath, True)
+        del self._written[: len(done)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
