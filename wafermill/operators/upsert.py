@@ -50,7 +50,7 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path)
 
 
-def _touched_filter(batch: DataFrame, partition_cols: Sequence[str]):
+def touched_filter(batch: DataFrame, partition_cols: Sequence[str]):
     """A filter on the partition columns selecting the partitions the batch touches.
 
     Partition values are bounded by projects times lot buckets, so they
@@ -88,12 +88,12 @@ def upsert_latest(
     stored = read_stored(spark, path, schema)
     rows = batch.select(*schema.fieldNames())
     if stored is not None:
-        cond = _touched_filter(batch, partition_cols)
+        cond = touched_filter(batch, partition_cols)
         if cond is None:
             return
         rows = rows.unionByName(stored.where(cond))
     merged = latest_per_key(rows, key, values, ORDER_COLUMNS)
-    _write_partitions(merged.select(*schema.fieldNames()), path, partition_cols)
+    write_partitions(merged.select(*schema.fieldNames()), path, partition_cols)
 
 
 def replace_rows(
@@ -108,17 +108,18 @@ def replace_rows(
     stored = read_stored(spark, path, schema)
     rows = new_rows.select(*schema.fieldNames())
     if stored is not None:
-        cond = _touched_filter(new_rows, partition_cols)
+        cond = touched_filter(new_rows, partition_cols)
         if cond is None:
             return
         kept = stored.where(cond).join(new_rows.select(*key), list(key), "left_anti")
         rows = rows.unionByName(kept)
-    _write_partitions(rows, path, partition_cols)
+    write_partitions(rows, path, partition_cols)
 
 
-def _write_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def write_partitions(rows: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Rewrite the partitions of ``rows``; adaptive execution spreads a large one over several tasks and files."""
     (
-        rows.repartition(*partition_cols)
+        rows.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

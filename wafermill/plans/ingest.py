@@ -7,7 +7,7 @@ steps so a data team can see why a line was stored, changed or dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wafermill import schemas
@@ -245,6 +245,23 @@ def drop_malformed_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def quarantine_by_header(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per header line and reason: rejected lines, loads that have them, and all data lines under that header."""
+    r = _replay(spark, landing_dir)
+    parts = [
+        r.lines(kind).select("load_id", "line_no", "reason").dropDuplicates(["load_id", "line_no"])
+        .groupBy("load_id", "reason").agg(F.count(F.lit(1)).alias("n"))
+        for kind in schemas.KINDS
+    ]
+    counts = join_small(parts[0].unionByName(parts[1]).unionByName(parts[2]),
+                        r.status.select("load_id", "kind", "header_line"), "load_id", rows=r.load_rows)
+    by_reason = counts.groupBy("kind", "header_line", "reason").agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("loads")
+    )
+    variant = Window.partitionBy("kind", "header_line")
+    return by_reason.withColumn("data_lines", F.sum("lines").over(variant)).where(F.col("reason").isNotNull())
+
+
 def _wafer_keys(r: Replay) -> DataFrame:
     return r.touched_lines().dropDuplicates(["load_id", "line_no"])
 

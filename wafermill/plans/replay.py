@@ -63,7 +63,7 @@ class Replay:
     def data_lines(self, kind: str) -> DataFrame:
         """Data lines of loads of this kind that passed their checks, with header positions."""
         info = with_positions(loaded_loads(self.status, kind), kind)
-        return data_lines(self.landing.lines(kind), info, self.load_rows)
+        return data_lines(self.landing.spread_lines(kind), info, self.load_rows)
 
     def lines(self, kind: str) -> DataFrame:
         """Every data line of this kind's passing loads, converted or not (copies included)."""

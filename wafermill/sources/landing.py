@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafermill import schemas
+from wafermill.session import join_small
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,31 @@ class Landing:
         """Raw lines of the files of one loader kind, copies from landing retries included."""
         return self._table(schemas.LINE_TABLE[kind], schemas.LINES)
 
+    def spread_lines(self, kind: str) -> DataFrame:
+        """The same lines, dealt out for conversion."""
+        return spread(self.lines(kind))
+
 
 def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the scan yields fewer partitions than cores.
+
+    Conversion is the costly per-line step; a landing table written as one
+    large row group would otherwise convert in a single task. The hash on
+    (load_id, line_no) is also the clustering that collapsing landing-retry
+    copies needs, so that later step adds no shuffle. Scans of large tables
+    already have enough partitions and are left as they are. ``lines`` must be a
+    plain scan: counting the partitions of a join would run it.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "load_id", "line_no")
+
+
 class LoadsView:
     """A landing area restricted to some of its loads (a micro-batch, one project).
 
@@ -60,7 +81,10 @@ class LoadsView:
         return self._loads
 
     def lines(self, kind: str) -> DataFrame:
-        return self._land.lines(kind).join(self._loads.select("load_id"), "load_id", "left_semi")
+        return join_small(self._land.lines(kind), self._loads.select("load_id"), "load_id", "left_semi")
+
+    def spread_lines(self, kind: str) -> DataFrame:
+        return join_small(self._land.spread_lines(kind), self._loads.select("load_id"), "load_id", "left_semi")
 
 
 def load_order(loads: DataFrame) -> DataFrame:
