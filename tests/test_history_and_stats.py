@@ -181,32 +181,81 @@ def test_pair_correlation_chunks_merge(spark):
     assert one[("a", "b")][1] > 0.9
 
 
-def test_exact_median_hot_group(spark):
-    import random
+def test_refresh_history_of_a_million_loads(spark):
+    from pyspark.sql import functions as F
 
-    from wafermill.operators.stats import _exact_median
+    from wafermill.operators.history import refresh_history
 
-    rnd = random.Random(3)
-    rows = [("hot", float(rnd.randint(0, 500))) for _ in range(20001)]
-    rows += [("even", v) for v in (4.0, 1.0, 3.0, 2.0)]
-    rows += [("one", 7.0)]
-    rows += [("ties", 5.0)] * 9 + [("ties", 1.0)]
-    df = spark.createDataFrame(rows, "g string, value double")
-    got = {r["g"]: (r["median"], r["_n"]) for r in _exact_median(df, ["g"], "value").collect()}
-    groups = {}
-    for g, v in rows:
-        groups.setdefault(g, []).append(v)
-    assert got == {g: (statistics.median(v), len(v)) for g, v in groups.items()}
+    n = 1_000_000
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 7)
+    loads = spark.range(n).select(F.lit("hot").alias("g"), F.col("id").alias("load_id"),
+                                  F.struct(at.alias("loaded_at"), F.col("id").alias("load_id")).alias("load_order"))
+    firsts = loads.where("load_id % 3 = 0").select("g", "load_order", F.lit(2).cast("long").alias("new"))
+    got = refresh_history(loads, firsts, ["g"], {"new": "cnt"})
+    assert got.agg(F.count("*"), F.count_if(F.col("cnt") == 2 * (F.floor(F.col("load_id") / 3) + 1))).first() == (n, n)
 
 
 def test_running_sums_hot_group(spark):
+    from pyspark.sql import functions as F
+
     from wafermill.operators.ordered import running_sums
 
     rows = [("hot", i, i % 7) for i in range(5000)] + [("small", i, 1) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, t int, v long")
-    got = {(r["g"], r["t"]): r["cum"] for r in running_sums(df, ["g"], ["t"], {"v": "cum"}).collect()}
+    got = {(r["g"], r["t"]): r["cum"] for r in running_sums(df, ["g"], ["t"], {"v": "cum"}, F.floor(F.col("t") / 100)).collect()}
     want, acc = {}, {}
     for g, t, v in rows:
         acc[g] = acc.get(g, 0) + v
         want[(g, t)] = acc[g]
     assert got == want
+
+
+def test_sigma_clip_of_equal_readings(spark, tmp_folder):
+    from wafermill.operators.stats import sigma_clip
+    from wafermill.session import Staging
+
+    rows = [("three", 0.1)] * 3 + [("outlier", 0.1)] * 20 + [("outlier", 5.0)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = {r["g"]: tuple(r)[1:] for r in sigma_clip(df, ["g"], Staging(spark, tmp_folder)).collect()}
+    assert got == {"three": (3, 3, 0.1, 0.0, 0), "outlier": (21, 20, 0.1, 0.0, 1)}
+
+
+def test_wafer_radial_profile(spark, root, world):
+    from math import isqrt
+
+    want = {}
+    for (project, lot, wafer, x, y, m), row in world.data.items():
+        if row["value"] is not None and math.isfinite(row["value"]):
+            want.setdefault((project, lot, wafer, m, isqrt(x * x + y * y)), []).append(row["value"])
+    got = {tuple(r)[:5]: (r["dies"], r["mean"]) for r in analytics.wafer_radial_profile(spark, root).collect()}
+    assert {k: v[0] for k, v in got.items()} == {k: len(v) for k, v in want.items()}
+    for k, (_, mean) in got.items():
+        assert mean == pytest.approx(statistics.fmean(want[k]), rel=1e-9, abs=1e-12)
+
+
+def test_rings_of_extreme_coordinates(spark):
+    from math import isqrt
+
+    from wafermill.operators.stats import radial_profile
+
+    low, high = -(2**31), 2**31 - 1
+    dies = [(low, low), (high, 0), (high, high), (3, 4), (-2, 2), (0, 0), (94906267, 1)]
+    df = spark.createDataFrame([(x, y, 1.0) for x, y in dies], "x int, y int, value double")
+    got = sorted(r["ring"] for r in radial_profile(df, []).collect())
+    assert got == sorted({isqrt(x * x + y * y) for x, y in dies})
+
+
+def test_lot_limit_drift(spark, root, world):
+    values, want = {}, {}
+    for (project, lot, _, _, _, m), row in world.data.items():
+        if row["value"] is not None and math.isfinite(row["value"]):
+            values.setdefault((project, lot, m), []).append(row["value"])
+    for (project, lot, m), v in values.items():
+        item = world.items.get((project, m))
+        low, high = (item["hard_low"], item["hard_high"]) if item else (None, None)
+        if low is not None and high is not None and math.isfinite(low) and math.isfinite(high) and low < high:
+            want[project, lot, m] = (len(v), low, high, (statistics.fmean(v) - low) / (high - low))
+    got = {tuple(r)[:3]: (r["n_finite"], r["hard_low"], r["hard_high"], r["position"]) for r in analytics.lot_limit_drift(spark, root).collect()}
+    assert {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in want.items()}
+    for k, v in got.items():
+        assert v[3] == pytest.approx(want[k][3], rel=1e-9, abs=1e-9)

@@ -88,11 +88,11 @@ def test_reload_is_idempotent_and_projects_isolated(spark, tmp_folder, store):
 def test_catalog_file_load(spark, tmp_folder, store):
     files = os.path.join(tmp_folder, f"files-{uuid.uuid4().hex[:6]}")
     os.makedirs(files)
-    duts = _write(files, "duts.csv", ["cellName,module,designType,L,mosType", "Core_N_001,MisMatch,Core_N,0.016,N"])
+    duts = _write(files, "duts.csv", ["cellName,designType,module,turns,metal", "coil_22,IND,rf,4.5,M9"])
     load_file(spark, store, "dev", duts, "duts")
     row = Store(spark, store).table("duts").first()
-    assert (row["dut_name"], row["module"], row["design_type"]) == ("Core_N_001", "MisMatch", "Core_N")
-    assert dict(row["attributes"]) == {"L": "0.016", "mosType": "N"}
+    assert (row["dut_name"], row["module"], row["design_type"]) == ("coil_22", "rf", "IND")
+    assert dict(row["attributes"]) == {"turns": "4.5", "metal": "M9"}
     with pytest.raises(IllegalFileFormatError):
         load_file(spark, store, "dev", _write(files, "i.csv", ["Item,unit", "x,y"]), "test_items")
 
@@ -157,3 +157,35 @@ def test_upsert_queries_match_replay(spark, data_dir):
     b = tables.load_duts(spark, root).select("project_id", "dut_name", "module", "design_type",
                                              F.array_sort(F.map_entries("attributes")))
     assert _rows(a) == _rows(b)
+
+
+def test_large_partition_is_written_as_several_files(spark, tmp_folder):
+    from wafermill.operators.upsert import write_partitions
+
+    path = os.path.join(tmp_folder, f"hot-{uuid.uuid4().hex[:6]}")
+    rows = spark.range(400_000).select(F.when(F.col("id") % 50 == 0, "small").otherwise("hot").alias("p"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2m")
+    try:
+        write_partitions(rows, path, ["p"])
+    finally:
+        spark.conf.set(size, before)
+    files = {p: [f for f in os.listdir(f"{path}/p={p}") if f.endswith(".parquet")] for p in ("hot", "small")}
+    assert len(files["hot"]) > 1
+    assert spark.read.parquet(path).count() == 400_000
+
+
+def test_later_batches_leave_the_quarantine_of_earlier_ones(spark, tmp_folder, store):
+    import glob
+
+    def rejected():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{store}/quarantine/**/*.parquet", recursive=True)}
+
+    files = [("dev", "test_data", ["lot,wafer,x,y,measurement", "A,1,bad,0,m"]), ("dev", "test_data", ["lot,wafer,x,y,measurement", "A,1,0,worse,m"])]
+    root = make_landing(spark, tmp_folder, files)
+    apply_landing(spark, make_landing(spark, tmp_folder, files[:1]), store)
+    first = rejected()
+    apply_landing(spark, root, store)
+    assert first and first.items() <= rejected().items()
+    assert {r["load_id"] for r in Store(spark, store).quarantine().collect()} == {100, 101}
