@@ -34,6 +34,7 @@ sidebar signup social sponsor sponsored subscribe subscription teaser toolbar wi
 MAIN_TAGS = frozenset(("article", "main"))
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 SPACE = re.compile(r"\s+")
+UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag cut off by the end of the page
 THRESHOLD = 0.2  # of the best path's value
 
 
@@ -107,7 +108,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = _Blocks()
-    page.feed(html)
+    page.feed(UNFINISHED.sub("", html))
     page.close()
     page.flush()
     blocks = page.blocks
@@ -127,7 +128,12 @@ def main_text(html: str | None) -> str:
     for p, v in value.items():
         family[_family(p)] = max(family[_family(p)], v)
     least = THRESHOLD * max(family.values())
-    return " ".join(text for path, text in blocks if family[_family(path)] >= least)
+    return " ".join(text for path, text in blocks if _rises(_family(path), family, least))
+
+
+def _rises(path: tuple[str, ...], family: dict[tuple[str, ...], float], least: float) -> bool:
+    """Whether the path's own family or one it is nested in holds content, such as a list inside an article."""
+    return any(family.get(path[:i], 0) >= least for i in range(len(path) + 1))
 
 
 def _family(path: tuple[str, ...]) -> tuple[str, ...]:
