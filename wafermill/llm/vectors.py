@@ -5,8 +5,9 @@ vectors that fall on the same side of many random planes, and improve by
 joining neighbours of neighbours: two vectors close to a third are likely
 close to each other. An audit compares a sample of vectors with all others and
 asks for more rounds while links are missing. A list that is full of links may
-hide more; such lists are enlarged to all links within the vector's group,
-which are counted in blocks and never written out as pairs.
+hide more, so it is enlarged by the farthest links known, which lead out of a
+dense group. In the end all links within a group are counted in blocks and
+never written out as pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ AUDITED = 400  # vectors compared with all others
 RECALL = 0.995
 MAX_ROUNDS = 4
 
-EDGES = "a bigint, b bigint, near float"
+EDGES = "a bigint, b bigint, near double"
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -53,19 +54,18 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     classes = work.keep(usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
     points = classes.select("id", "label", "v")
     sample = _sample(points)
-    graph = work.keep(_best(_starts(points)), "graph0")
+    graph = work.keep(_best(_starts(points, least), least), "graph0")
     for k in range(1, MAX_ROUNDS + 1):
-        new = _refined(points, graph)
+        new = _refined(points, graph, least)
         if k > 1:
-            new = new.union(_starts(points, k))
-        graph = work.keep(_best(graph.union(new)), f"graph{k}")
+            new = new.union(_starts(points, least, k))
+        graph = work.keep(_best(graph.union(new), least), f"graph{k}")
         work.drop(f"graph{k - 1}")
-        groups = connected_components(work, graph.where(F.col("near") >= least - 1e-6).select("a", "b"), f"groups{k}")
+        groups = connected_components(work, graph.where(F.col("near") >= least).select("a", "b"), f"groups{k}")
         if _recall(points, groups, sample, least) >= RECALL:
             break
     counted = work.keep(_counted(classes, groups, least), "links")
-    root = connected_components(work, counted.where("first < id").select(F.col("id").alias("a"), F.col("first").alias("b")), "roots")
-    per_class = classes.select("id", "label", "v", "copies").join(counted, "id", "left").join(root, "id", "left").select(
+    per_class = classes.select("id", "label", "v", "copies").join(counted, "id", "left").join(groups, "id", "left").select(
         "label", "v", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     out = _spread(rows.where("vec_id is not null"), usable, per_class)
     return out.union(rows.where("vec_id is null").select("vec_id", F.lit(0).cast("long"), F.lit(None).cast("long"), F.lit(True)))
@@ -87,17 +87,20 @@ def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _edges(a, b, near) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float32())], names=["a", "b", "near"])
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float64())], names=["a", "b", "near"])
 
 
-def _best(edges: DataFrame) -> DataFrame:
-    """The closest few neighbours of each vector."""
+def _best(edges: DataFrame, least: float) -> DataFrame:
+    """The closest few neighbours of each vector and, where those are all linked, the farthest linked ones."""
     both = edges.union(edges.select("b", "a", "near"))
-    lists = both.distinct().groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("near", "b")), False), 1, NEIGHBOURS).alias("list"))
+    lists = both.distinct().groupBy("a").agg(F.sort_array(F.collect_list(F.struct("near", "b")), False).alias("all"))
+    more = F.filter(F.slice("all", NEIGHBOURS + 1, 1 << 30), lambda e: e["near"] >= least)
+    farthest = F.slice(more, F.greatest(F.size(more) - NEIGHBOURS + 1, F.lit(1)), F.lit(NEIGHBOURS))
+    lists = lists.select("a", F.concat(F.slice("all", 1, NEIGHBOURS), farthest).alias("list"))
     return lists.select("a", F.inline("list")).select("a", "b", "near")
 
 
-def _starts(points: DataFrame, seed: int = 0) -> DataFrame:
+def _starts(points: DataFrame, least: float, seed: int = 0) -> DataFrame:
     """Neighbours among vectors that lie next to each other when ordered by random planes."""
     spark = points.sparkSession
 
@@ -117,7 +120,7 @@ def _starts(points: DataFrame, seed: int = 0) -> DataFrame:
             at = 0
             while at < len(table):
                 part = table.slice(at, WINDOW)
-                yield from _closest(part)
+                yield from _closest(part, least)
                 if at + WINDOW >= len(table):
                     break
                 at += WINDOW // 2
@@ -128,7 +131,7 @@ def _starts(points: DataFrame, seed: int = 0) -> DataFrame:
     return ordered.mapInArrow(compare, EDGES)
 
 
-def _closest(part: pa.Table):
+def _closest(part: pa.Table, least: float):
     ids, label, t = (part[c].to_numpy() for c in ("id", "label", "t"))
     v = _unit(part["v"])
     near = v @ v.T
@@ -141,24 +144,33 @@ def _closest(part: pa.Table):
     a, b = np.repeat(np.arange(len(ids)), k), top.ravel()
     good = near[a, b] > -2
     yield _edges(ids[a[good]], ids[b[good]], near[a[good], b[good]])
-
-
-def _refined(points: DataFrame, graph: DataFrame) -> DataFrame:
-    """Pairs among the neighbours of each vector that beat what one of the two has in its list."""
-    worst = graph.groupBy("a").agg(F.min("near").alias("worst"))
-    known = points.join(worst, points["id"] == worst["a"]).select("id", F.transform("v", lambda x: x.cast("float")).alias("v"), "worst")
+    full = np.flatnonzero((near >= least).sum(1) > k)
+    if len(full):
+        linked = np.where(near[full] >= least, near[full], 2)
+        b = np.argpartition(linked, k - 1, axis=1)[:, :k]
+        a = np.repeat(full, k)
+        yield _edges(ids[a], ids[b.ravel()], near[a, b.ravel()])
+
+
+def _refined(points: DataFrame, graph: DataFrame, least: float) -> DataFrame:
+    """Pairs among the neighbours of each vector that are closer, or farther but linked, than what one of the two has in its list."""
+    lists = F.sort_array(F.collect_list("near"), False)
+    worst = graph.groupBy("a").agg(F.get(lists, F.least(F.size(lists), F.lit(NEIGHBOURS)) - 1).alias("worst"), F.min("near").alias("far"))
+    known = points.join(worst, points["id"] == worst["a"]).select("id", "v", "worst", "far")
     around = graph.select(F.col("a").alias("via"), F.col("b").alias("id")).join(known, "id")
-    lists = around.groupBy("via").agg(F.collect_list(F.struct("id", "v", "worst")).alias("list"))  # at most NEIGHBOURS each
+    lists = around.groupBy("via").agg(F.collect_list(F.struct("id", "v", "worst", "far")).alias("list"))  # at most twice NEIGHBOURS each
 
     def run(batches):
         for batch in batches:
             lists = batch.column(0)
             ends, items = lists.offsets.to_numpy(), lists.values
-            ids, worst = items.field("id").to_numpy(), items.field("worst").to_numpy()
+            ids, worst, far = (items.field(c).to_numpy() for c in ("id", "worst", "far"))
             v = _unit(items.field("v"))
             for s, e in zip(ends[:-1], ends[1:], strict=True):
                 near = v[s:e] @ v[s:e].T
-                x, y = np.nonzero(np.triu(near > np.minimum(worst[s:e, None], worst[s:e]), 1))
+                closer = near > np.minimum(worst[s:e, None], worst[s:e])
+                farther = (near >= least) & (near < np.maximum(far[s:e, None], far[s:e]))
+                x, y = np.nonzero(np.triu(closer | farther, 1))
                 if len(x):
                     yield _edges(ids[s + x], ids[s + y], near[x, y])
 
@@ -170,7 +182,7 @@ def _sample(points: DataFrame) -> pa.Table:
 
 
 def _recall(points: DataFrame, groups: DataFrame, sample: pa.Table, least: float) -> float:
-    """Share of the sample's true links that lie within one group of the graph."""
+    """Share of the sample's linked vectors that share a group with all they link to."""
     if not len(sample):
         return 1.0
     own, ids, labels = _unit(sample["v"]), sample["id"].to_numpy(), sample["label"].to_numpy()
@@ -186,20 +198,21 @@ def _recall(points: DataFrame, groups: DataFrame, sample: pa.Table, least: float
     true = points.mapInArrow(run, EDGES).where("a <> b")
     a = groups.select(F.col("id").alias("a"), F.col("component").alias("ca"))
     b = groups.select(F.col("id").alias("b"), F.col("component").alias("cb"))
-    row = true.join(a, "a", "left").join(b, "b", "left").agg(F.count("*"), F.count_if(F.col("ca") == F.col("cb"))).first()
+    whole = true.join(a, "a", "left").join(b, "b", "left").groupBy("b").agg(F.min(F.coalesce(F.col("ca") == F.col("cb"), F.lit(False))).alias("whole"))
+    row = whole.agg(F.count("*"), F.count_if("whole")).first()
     return row[1] / row[0] if row[0] else 1.0
 
 
 def _counted(classes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Per vector of a group, how many others it links and the smallest of them, from products of blocks."""
+    """How many others each vector of a group links, from products of blocks."""
     members = groups.select("id", "component").join(classes.select("id", "v", "copies"), "id")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     tiles = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     # each block of a group meets each other block once, so a large group is spread over many tasks
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = tiles.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "v", "copies")
-    return tiles.groupBy("component", "i", "j").applyInArrow(_tile(least), "id bigint, others bigint, first bigint").groupBy("id").agg(
-        F.sum("others").alias("others"), F.min("first").alias("first"))
+    return tiles.groupBy("component", "i", "j").applyInArrow(_tile(least), "id bigint, others bigint").groupBy("id").agg(
+        F.sum("others").alias("others"))
 
 
 def _tile(least: float) -> Callable:
@@ -213,8 +226,7 @@ def _tile(least: float) -> Callable:
             if not len(left) or not len(right):
                 continue
             linked = (v[left] @ v[right].T >= least) & (ids[left][:, None] != ids[right])
-            first = np.where(linked, ids[right], np.iinfo(np.int64).max).min(1)
-            out.append((ids[left], linked @ copies[right], np.minimum(first, ids[left])))
-        ids, others, first = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.empty(0, np.int64),) * 3
-        return pa.table({"id": pa.array(ids, pa.int64()), "others": pa.array(others, pa.int64()), "first": pa.array(first, pa.int64())})
+            out.append((ids[left], linked @ copies[right]))
+        ids, others = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.empty(0, np.int64),) * 2
+        return pa.table({"id": pa.array(ids, pa.int64()), "others": pa.array(others, pa.int64())})
     return run
