@@ -1,8 +1,8 @@
 """Builds conversations from messages that quote one another.
 
 A reply repeats what it answers behind ``>`` marks, one mark per level. Quoted
-lines are hashed and joined to the messages that first wrote them; the message
-that most of a reply's outermost quoted lines come from is the one it answers.
+passages are hashed and joined to the messages that first wrote them; the one
+that a reply's outermost quote agrees with best is the one it answers.
 Following these links gives each message its conversation and its place in it,
 and the quotes can go.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wafermill.llm.contamination import _held
 from wafermill.llm.work import Work
 
 MARKS = r"^(\s*>)+"  # quote marks that start a line
@@ -42,15 +43,13 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     work = Work(messages.sparkSession, "conversations")
     known = messages.where("message_id is not null").select(
         F.col("message_id").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    lines = known.select("message_id", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("message_id", _level(F.col("line")).alias("level"), _passage(F.col("line")).alias("passage"))
-    lines = lines.where("passage <> ''").select("message_id", "level", F.xxhash64("passage").alias("h"), F.xxhash64(F.lit(1), "passage").alias("g"))
-    lines = work.keep(lines.groupBy("h", "g", "message_id", "level").agg(F.count("*").alias("n")), "lines")
-    wrote = lines.where("level = 0").groupBy("h", "g").agg(F.min("message_id").alias("source"))
-    quoted = lines.where("level > 0").join(wrote, ["h", "g"]).where("source < message_id")
-    votes = quoted.groupBy("message_id", "level", "source").agg(F.sum("n").alias("n"))
+    passages = work.keep(_passages(known), "passages")
+    keys = ["kind", "h", "g"]
+    wrote = passages.where("level = 0").groupBy(*keys).agg(F.min("message_id").alias("source"))
+    quoted = passages.where("level > 0").join(wrote, keys).where("source < message_id")
+    votes = quoted.groupBy("message_id", "level", "kind", "source").agg(F.sum("n").alias("n"))
     parents = votes.groupBy("message_id").agg(
-        F.max_by("source", F.struct(-F.col("level"), "n", "source")).alias("parent_id"))
+        F.max_by("source", F.struct(-F.col("level"), "kind", "n", "source")).alias("parent_id"))
     parents = work.keep(parents, "parents")
     placed = _followed(work, known.select("message_id").distinct().join(parents, "message_id", "left"))
     own = F.filter(F.split("text", "\n"), lambda line: (_level(line) == 0) & ~F.trim(line).rlike(INTRODUCTION))
@@ -58,6 +57,30 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     return known.join(placed, "message_id").select("conversation_id", "turn", "message_id", "parent_id", "role", text.alias("text"))
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """What each message holds on each quote level, as hashes, from single lines to texts with what they quote.
+
+    A line (kind 0) may stand in many messages; all text of a level (kind 1)
+    in fewer, and that text with the level below it (kind 2) names the message
+    it was copied from, unless whole messages repeat.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(_level(line).alias("level"), _passage(line).alias("words")))
+    rows = _held(messages.select("message_id", "text"), all_lines=lines).drop("text")
+    rows = _held(rows, lines=F.filter("all_lines", lambda line: line["words"] != ""))
+    depth = F.coalesce(F.array_max(F.transform("lines", lambda line: line["level"])), F.lit(-1))
+    levels = F.when(depth >= 0, F.sequence(F.lit(0), depth)).otherwise(F.array().cast("array<int>"))
+    texts = F.transform(levels, lambda k: F.array_join(
+        F.transform(F.filter("lines", lambda line: line["level"] == k), lambda line: line["words"]), " "))
+    rows = _held(rows, texts=texts)
+    single = F.transform("lines", lambda line: F.struct(line["level"].alias("level"), F.lit(0).alias("kind"), line["words"].alias("a"), F.lit("").alias("b")))
+    whole = F.transform("texts", lambda t, k: F.struct(k.alias("level"), F.lit(1).alias("kind"), t.alias("a"), F.lit("").alias("b")))
+    nested = F.transform("texts", lambda t, k: F.struct(
+        k.alias("level"), F.lit(2).alias("kind"), t.alias("a"), F.coalesce(F.get("texts", k + 1), F.lit("")).alias("b")))
+    found = rows.select("message_id", F.inline(F.concat(single, whole, nested))).where("a <> ''")
+    return found.select("message_id", "level", "kind", F.xxhash64("a", "b").alias("h"), F.xxhash64(F.lit(1), "a", "b").alias("g"),
+                        F.length("a").cast("long").alias("n"))
+
+
 def _followed(work: Work, links: DataFrame) -> DataFrame:
     """Follow parents to the first message, twice as far in each round."""
     nodes = work.keep(links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("conversation_id"),
