@@ -82,17 +82,18 @@ def _passages(messages: DataFrame) -> DataFrame:
 
 
 def _followed(work: Work, links: DataFrame) -> DataFrame:
-    """Follow parents to the first message, twice as far in each round."""
+    """Follow parents to the first message, twice as far in each round, until every message has reached it."""
+    first = F.col("parent_id").isNull()
     nodes = work.keep(links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("conversation_id"),
-                                   F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("turn")), "nodes0")
-    total, k = None, 0
-    while True:
-        now = nodes.agg(F.sum("turn")).first()[0]
-        if now == total:
-            return nodes
-        total, k = now, k + 1
-        up = nodes.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("above"), F.col("turn").alias("more"))
-        step = nodes.join(up, "conversation_id").select(
-            "message_id", "parent_id", F.col("above").alias("conversation_id"), (F.col("turn") + F.col("more")).alias("turn"))
-        nodes = work.keep(step, f"nodes{k}")
+                                   F.when(first, 0).otherwise(1).cast("long").alias("turn"), first.alias("there")), "nodes0")
+    k = 0
+    while not nodes.where("not there").isEmpty():
+        k += 1
+        up = nodes.select(F.col("message_id").alias("conversation_id"), F.col("conversation_id").alias("above"),
+                          F.col("turn").alias("more"), F.col("there").alias("arrived"))
+        step = nodes.where("not there").join(up, "conversation_id").select(
+            "message_id", "parent_id", F.col("above").alias("conversation_id"), (F.col("turn") + F.col("more")).alias("turn"),
+            F.col("arrived").alias("there"))
+        nodes = work.keep(nodes.where("there").union(step), f"nodes{k}")
         work.drop(f"nodes{k - 1}")
+    return nodes.drop("there")
