@@ -65,16 +65,17 @@ def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
         "doc_id", "version", F.inline(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("split", i).alias("raw")))))
     rows = rows.select(F.struct("doc_id", "line", "version").alias("at"), _line_words("raw").alias("words"))
     rows = work.keep(rows, "near")
-    # each line's key is the XOR of its word pairs, so a variant's key needs only the pairs around the missing word
+    # each line's key is the XOR of its length and word pairs, so a variant's key needs only the pairs around the missing word
     edge = F.array(F.lit(""))
     padded = _held(rows, padded=F.concat(edge, "words", edge))
     pairs = F.zip_with(F.slice("padded", F.lit(1), F.size("padded") - 1), F.slice("padded", F.lit(2), F.size("padded") - 1),
                        lambda a, b: F.xxhash64(a, b))
     padded = _held(padded, pairs=pairs)
-    padded = _held(padded, whole=F.aggregate("pairs", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b)))
+    padded = _held(padded, whole=F.aggregate("pairs", F.xxhash64(F.size("words")), lambda a, b: a.bitwiseXOR(b)))
+    padded = _held(padded, shorter=F.col("whole").bitwiseXOR(F.xxhash64(F.size("words"))).bitwiseXOR(F.xxhash64(F.size("words") - 1)))
     without = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.struct(
         i.alias("missing"),
-        F.col("whole").bitwiseXOR(F.get("pairs", i)).bitwiseXOR(F.get("pairs", i + 1))
+        F.col("shorter").bitwiseXOR(F.get("pairs", i)).bitwiseXOR(F.get("pairs", i + 1))
         .bitwiseXOR(F.xxhash64(F.get("padded", i), F.get("padded", i + 2))).alias("key")))
     variants = padded.select("at", F.inline(without))
     whole = padded.select(F.col("at").alias("short"), F.col("whole").alias("key"))
@@ -89,8 +90,15 @@ def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
     later = rows.select(F.col("at").alias("later"), F.col("words").alias("x"))
     earlier = rows.select(F.col("at").alias("earlier"), F.col("words").alias("y"))
     same = _without("x", "a") == _without("y", "b")
-    return work.keep(pairs.join(later, "later").join(earlier, "earlier").where(same).select(F.col("later").alias("at")).distinct(),
-                     "changed")
+    rest = F.when(~same & (F.col("a") == F.col("b")), _without("x", "a"))
+    checked = pairs.join(later, "later").join(earlier, "earlier").select("later", "a", same.alias("same"), rest.alias("rest"))
+    checked = work.keep(checked.select("later", "a", "same", F.when(F.col("rest").isNotNull(), F.struct(
+        F.xxhash64("rest").alias("h"), F.xxhash64(F.lit(1), "rest").alias("g"))).alias("rest")), "checked")
+    # pairs of repeated words cancel out, so lines unlike the first one of their key may still be alike among themselves
+    others = checked.where("rest is not null")
+    firsts = others.groupBy("a", "rest").agg(F.min("later").alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = others.join(firsts, ["a", "rest"]).where("later <> first")
+    return work.keep(checked.where("same").union(others.select(checked.columns)).select(F.col("later").alias("at")).distinct(), "changed")
 
 
 def _without(words: str, missing: str) -> Column:
