@@ -17,8 +17,18 @@ from wafermill.llm.contamination import _held
 from wafermill.llm.work import Work
 
 
-def _line_words(line: str | Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
+def _spaced(line: str | Column) -> Column:
+    """The words of ``line`` with one space between them; most lines are so already."""
+    line = F.col(line) if isinstance(line, str) else line
+    uneven = F.lit(False)
+    for space in ("  ", "\t", "\x0B", "\f", "\r"):
+        uneven |= F.contains(line, F.lit(space))
+    return F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def _is_long(line: str | Column, min_words: int) -> Column:
+    """Whether ``line`` has ``min_words`` words or more; reads no further than that."""
+    return F.rlike(line, F.lit(rf"\A\s*+(?:\S++\s++){{{min_words - 1}}}\S"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
@@ -37,13 +47,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), row.alias("row"))
     place = F.struct("doc_id", "line", "version")
-    lines = docs.where("text is not null").select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = _held(lines.withColumnRenamed("words", "raw"), words=_line_words("raw")).drop("raw")
-    lines = lines.where(F.size("words") >= min_words)
-    n = F.size("words")
-    halves = [F.xxhash64(F.lit(side), F.slice("words", start, half).alias("half"))
-              for half in (F.floor(n / 2).cast("int"), F.ceil(n / 2).cast("int"))
-              for side, start in ((0, F.lit(1)), (1, n - half + 1))]
+    lines = docs.where("text is not null").select(
+        "doc_id", "version", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "raw"))
+    lines = _held(lines, words=_spaced("raw")).drop("raw")
+    lines = _held(lines, n=F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
+    lines = lines.where(F.col("n") >= min_words)
+    halves = [F.xxhash64(F.lit(side), F.call_function("substring_index", "words", F.lit(" "), half))
+              for n in (F.floor(F.col("n") / 2).cast("int"), F.ceil(F.col("n") / 2).cast("int"))
+              for side, half in ((0, n), (1, -n))]
     keyed = lines.select(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"), place.alias("at"),
                          *[h.alias(f"half{i}") for i, h in enumerate(halves)])
     firsts = work.keep(keyed.groupBy("h", "g").agg(F.min("at").alias("at"), *[F.min(f"half{i}").alias(f"half{i}") for i in range(4)]),
@@ -51,19 +62,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     changed = _changed(work, docs, firsts)
     stay = firsts.select("at").join(changed, "at", "left_anti")
     stay = stay.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line").alias("stay"))
-    return _rebuilt(docs, stay, min_words)
+    return _rebuilt(docs, work.keep(stay, "stay"), min_words)
 
 
 def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Lines with one word changed from an earlier line."""
-    halves = firsts.select("at", F.explode(F.array_distinct(F.array(*[f"half{i}" for i in range(4)]))).alias("half"))
+    halves = firsts.select("at.*", F.explode(F.array_distinct(F.array(*[f"half{i}" for i in range(4)]))).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = halves.join(shared, "half", "left_semi").select("at").distinct()
-    near = near.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line").alias("lines"))
-    texts = _matched(docs.drop("row").dropDuplicates(["doc_id", "version"]), near, "inner")
+    near = halves.join(shared, "half", "left_semi").groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines"))
+    texts = _matched(docs.drop("row"), work.keep(near, "shared"), "inner")
     rows = _held(texts, split=F.split("text", "\n")).select(
-        "doc_id", "version", F.inline(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("split", i).alias("raw")))))
-    rows = rows.select(F.struct("doc_id", "line", "version").alias("at"), _line_words("raw").alias("words"))
+        "doc_id", "version", F.inline(F.transform("lines", lambda i: F.struct(i.alias("line"), F.lower(F.get("split", i)).alias("raw"))))).distinct()
+    rows = rows.select(F.struct("doc_id", "line", "version").alias("at"), F.split(_spaced("raw"), " ").alias("words"))
     rows = work.keep(rows, "near")
     # each line's key is the XOR of its length and word pairs, so a variant's key needs only the pairs around the missing word
     edge = F.array(F.lit(""))
@@ -108,7 +118,10 @@ def _without(words: str, missing: str) -> Column:
 
 
 def _matched(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Join on document and version, a missing ``doc_id`` matching itself."""
+    """Join on document and version, a missing ``doc_id`` matching itself.
+
+    ``lists`` is a stored table: Spark knows its size and moves no texts where it is small.
+    """
     lists = lists.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     on = docs["doc_id"].eqNullSafe(lists["_id"]) & (docs["version"] == lists["_version"])
     return docs.join(lists, on, how).drop("_id", "_version")
@@ -116,8 +129,8 @@ def _matched(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 def _rebuilt(docs: DataFrame, stay: DataFrame, min_words: int) -> DataFrame:
     rows = _held(_matched(docs, stay, "left"), split=F.split("text", "\n"))
-    short = F.array_compact(F.transform("split", lambda line, i: F.when(F.size(_line_words(line)) < min_words, i)))
-    kept = F.array_sort(F.array_union(short, F.coalesce("stay", F.array().cast("array<int>"))))
+    short = F.array_compact(F.transform("split", lambda line, i: F.when(~_is_long(line, min_words), i)))
+    kept = F.sort_array(F.array_union(short, F.coalesce("stay", F.array().cast("array<int>"))))
     rows = _held(rows, kept=kept)
     text = F.array_join(F.transform("kept", lambda i: F.get("split", i)), "\n")
     lines = F.coalesce(F.size("split"), F.lit(0)).cast("long")
