@@ -52,22 +52,27 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     lines = _held(lines, words=_spaced("raw")).drop("raw")
     lines = _held(lines, n=F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
     lines = lines.where(F.col("n") >= min_words)
+    n, odd = F.col("n"), F.col("n") % 2 == 1
+    short = F.floor(n / 2).cast("int")
     halves = [F.xxhash64(F.lit(side), F.call_function("substring_index", "words", F.lit(" "), half))
-              for n in (F.floor(F.col("n") / 2).cast("int"), F.ceil(F.col("n") / 2).cast("int"))
-              for side, half in ((0, n), (1, -n))]
+              for side, half in ((0, short), (1, -short), (0, short + 1), (1, -short - 1))]
+    halves[2:] = [F.when(odd, h) for h in halves[2:]]  # halves of an even number of words have one length
+    names = [f"half{i}" for i in range(4)]
     keyed = lines.select(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"), place.alias("at"),
-                         *[h.alias(f"half{i}") for i, h in enumerate(halves)])
-    firsts = work.keep(keyed.groupBy("h", "g").agg(F.min("at").alias("at"), *[F.min(f"half{i}").alias(f"half{i}") for i in range(4)]),
-                       "firsts")
+                         *[h.alias(name) for h, name in zip(halves, names, strict=True)])
+    firsts = keyed.groupBy("h", "g").agg(F.min("at").alias("at"), *[F.min(name).alias(name) for name in names])
+    firsts = work.keep(firsts.drop("h", "g"), "firsts")
     changed = _changed(work, docs, firsts)
     stay = firsts.select("at").join(changed, "at", "left_anti")
     stay = stay.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line").alias("stay"))
-    return _rebuilt(docs, work.keep(stay, "stay"), min_words)
+    stay = work.keep(stay, "stay")
+    work.drop("firsts", "changed")
+    return _rebuilt(docs, stay, min_words)
 
 
 def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """Lines with one word changed from an earlier line."""
-    halves = firsts.select("at.*", F.explode(F.array_distinct(F.array(*[f"half{i}" for i in range(4)]))).alias("half"))
+    halves = firsts.select("at.*", F.explode(F.array_compact(F.array(*[f"half{i}" for i in range(4)]))).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     near = halves.join(shared, "half", "left_semi").groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines"))
     texts = _matched(docs.drop("row"), work.keep(near, "shared"), "inner")
@@ -75,6 +80,7 @@ def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
         "doc_id", "version", F.inline(F.transform("lines", lambda i: F.struct(i.alias("line"), F.lower(F.get("split", i)).alias("raw"))))).distinct()
     rows = rows.select(F.struct("doc_id", "line", "version").alias("at"), F.split(_spaced("raw"), " ").alias("words"))
     rows = work.keep(rows, "near")
+    work.drop("shared")
     # each line's key is the XOR of its length and word pairs, so a variant's key needs only the pairs around the missing word
     edge = F.array(F.lit(""))
     padded = _held(rows, padded=F.concat(edge, "words", edge))
@@ -104,11 +110,15 @@ def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
     checked = pairs.join(later, "later").join(earlier, "earlier").select("later", "a", same.alias("same"), rest.alias("rest"))
     checked = work.keep(checked.select("later", "a", "same", F.when(F.col("rest").isNotNull(), F.struct(
         F.xxhash64("rest").alias("h"), F.xxhash64(F.lit(1), "rest").alias("g"))).alias("rest")), "checked")
+    work.drop("near", "pairs")
     # pairs of repeated words cancel out, so lines unlike the first one of their key may still be alike among themselves
     others = checked.where("rest is not null")
     firsts = others.groupBy("a", "rest").agg(F.min("later").alias("first"), F.count("*").alias("n")).where("n > 1")
     others = others.join(firsts, ["a", "rest"]).where("later <> first")
-    return work.keep(checked.where("same").union(others.select(checked.columns)).select(F.col("later").alias("at")).distinct(), "changed")
+    changed = checked.where("same").union(others.select(checked.columns)).select(F.col("later").alias("at")).distinct()
+    changed = work.keep(changed, "changed")
+    work.drop("checked")
+    return changed
 
 
 def _without(words: str, missing: str) -> Column:
