@@ -58,12 +58,17 @@ def repeated_bytes(rows, length):
 
 
 def repeated_lines(docs, least):
-    """(document, line) of every line that an earlier one equals, but for one word at most."""
-    first, changed, gone = set(), set(), set()
+    """(document, line) of every line that an earlier one equals, from ``least`` words on but for one word at most."""
+    first, short, changed, gone = set(), set(), set(), set()
     for doc in sorted(docs):
         for i, line in enumerate(docs[doc].split("\n")):
             w = tuple(line.lower().split())
+            if not w:
+                continue
             if len(w) < least:
+                if w in short:
+                    gone.add((doc, i))
+                short.add(w)
                 continue
             cut = [w[:k] + w[k + 1 :] for k in range(len(w))]
             if w in first or w in changed or any(c in first or (k, c) in changed for k, c in enumerate(cut)):

@@ -75,6 +75,14 @@ def test_repeated_lines(spark, table, odd_docs):
         assert {r["row"]["doc_id"] for r in got} == set(texts)
 
 
+def test_short_lines_that_repeat(spark):
+    # made-up lines of one to seven words, some repeated in another case or spacing
+    rows = [(1, "Home\n\nRead more about us\nhome"), (2, "read  more about US\n\nRead more about them\n \nEnd"), (3, "Home\nEnd\n")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got} == {
+        1: ("Home\n\nRead more about us", 1), 2: ("\nRead more about them\n \nEnd", 1), 3: ("", 2)}
+
+
 def test_lines_of_repeated_words(spark):
     # made-up lines whose neighbouring words repeat, so that different lines hold the same pairs an odd number of times
     rnd = random.Random(3)

@@ -1,7 +1,7 @@
 """Removes lines that a corpus holds more than once, word for word or with one word changed.
 
-Two lines are alike if one word inserted, deleted or replaced turns one into
-the other. Alike lines share a deletion variant: the line without one of its
+Equal lines meet by their hash, whatever their length. Two long lines are also
+alike if one word inserted, deleted or replaced turns one into the other. Such lines share a deletion variant: the line without one of its
 words. Variants are joined as hashed keys, each match is compared word for
 word, and the earliest line stays. Writing out all variants of every line
 would multiply the corpus, so lines that share neither half with another line
@@ -26,17 +26,14 @@ def _spaced(line: str | Column) -> Column:
     return F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _is_long(line: str | Column, min_words: int) -> Column:
-    """Whether ``line`` has ``min_words`` words or more; reads no further than that."""
-    return F.rlike(line, F.lit(rf"\A\s*+(?:\S++\s++){{{min_words - 1}}}\S"))
-
-
 def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Cut repeated and nearly repeated lines from ``docs``, keeping the earliest of each.
 
     ``docs`` has ``doc_id`` and ``text``; all other columns come back inside
-    ``row``, unchanged. Lines end at line feeds and are compared by their words in lower case; those with
-    fewer than ``min_words`` words always stay. Earlier means a smaller
+    ``row``, unchanged. Lines end at line feeds and are compared by their words in lower case; blank
+    lines always stay. A line with fewer than ``min_words`` words goes only if an
+    earlier one equals it: in a short line the one other word often is what the
+    line says, and any two lines of one word differ in one word. Earlier means a smaller
     (``doc_id``, line number), a missing id first. A line goes if any earlier
     line of the input is alike, whether or not that one stays. Returns per row
     ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``row``. A null
@@ -51,12 +48,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         "doc_id", "version", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "raw"))
     lines = _held(lines, words=_spaced("raw")).drop("raw")
     lines = _held(lines, n=F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
-    lines = lines.where(F.col("n") >= min_words)
+    lines = lines.where("words <> ''")
     n, odd = F.col("n"), F.col("n") % 2 == 1
     short = F.floor(n / 2).cast("int")
     halves = [F.xxhash64(F.lit(side), F.call_function("substring_index", "words", F.lit(" "), half))
               for side, half in ((0, short), (1, -short), (0, short + 1), (1, -short - 1))]
     halves[2:] = [F.when(odd, h) for h in halves[2:]]  # halves of an even number of words have one length
+    halves = [F.when(n >= min_words, h) for h in halves]
     names = [f"half{i}" for i in range(4)]
     keyed = lines.select(F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"), place.alias("at"),
                          *[h.alias(name) for h, name in zip(halves, names, strict=True)])
@@ -67,7 +65,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     stay = stay.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line").alias("stay"))
     stay = work.keep(stay, "stay")
     work.drop("firsts", "changed")
-    return _rebuilt(docs, stay, min_words)
+    return _rebuilt(docs, stay)
 
 
 def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -137,10 +135,10 @@ def _matched(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return docs.join(lists, on, how).drop("_id", "_version")
 
 
-def _rebuilt(docs: DataFrame, stay: DataFrame, min_words: int) -> DataFrame:
+def _rebuilt(docs: DataFrame, stay: DataFrame) -> DataFrame:
     rows = _held(_matched(docs, stay, "left"), split=F.split("text", "\n"))
-    short = F.array_compact(F.transform("split", lambda line, i: F.when(~_is_long(line, min_words), i)))
-    kept = F.sort_array(F.array_union(short, F.coalesce("stay", F.array().cast("array<int>"))))
+    blank = F.array_compact(F.transform("split", lambda line, i: F.when(~F.rlike(line, F.lit(r"\S")), i)))
+    kept = F.sort_array(F.array_union(blank, F.coalesce("stay", F.array().cast("array<int>"))))
     rows = _held(rows, kept=kept)
     text = F.array_join(F.transform("kept", lambda i: F.get("split", i)), "\n")
     lines = F.coalesce(F.size("split"), F.lit(0)).cast("long")
