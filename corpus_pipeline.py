@@ -32,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without repeated lines; those that held nothing else go."""
-    cut = drop_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    cut = drop_repeated_lines(docs).where((F.col("n_removed") == 0) | F.rlike("text", F.lit(r"\S")))
     own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*[own.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
