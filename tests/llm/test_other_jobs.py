@@ -84,6 +84,17 @@ def test_conversations(spark):
         (5, 0, 5, 0, "d", "Something else"), (5, 1, 8, 5, "e", "Agreed"), (6, 0, 6, 0, "d", "So what?"), (7, 0, 7, 0, "e", "")]
 
 
+def test_conversations_with_the_same_opening(spark):
+    # messages made up for the test: many conversations open with the same words, and two replies are the same as well
+    rows = []
+    for i in range(0, 120, 3):
+        reply = "Sure, what is it?" if i < 6 else f"Reply {i}"
+        rows += [(i, "a", "Hello, can you help me?"), (i + 1, "b", f"> Hello, can you help me?\n{reply}"),
+                 (i + 2, "a", f">> Hello, can you help me?\n> {reply}\nThanks {i}")]
+    got = build_conversations(spark.createDataFrame(rows, "message_id long, role string, text string")).collect()
+    assert {(r["message_id"], r["conversation_id"], r["turn"]) for r in got} == {(i, i - i % 3, i % 3) for i in range(120)}
+
+
 def test_long_reply_chain(spark):
     order = list(range(200))
     random.Random(1).shuffle(order)

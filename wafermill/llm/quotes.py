@@ -1,7 +1,8 @@
 """Builds conversations from messages that quote one another.
 
 A reply repeats what it answers behind ``>`` marks, one mark per level. Quoted
-passages are hashed and joined to the messages that first wrote them; the one
+passages are hashed and matched with the last message before the reply that
+wrote them, so conversations that open with the same words stay apart; the one
 that a reply's outermost quote agrees with best is the one it answers.
 Following these links gives each message its conversation and its place in it,
 and the quotes can go.
@@ -9,11 +10,11 @@ and the quotes can go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wafermill.llm.contamination import _held
-from wafermill.llm.work import Work
+from wafermill.llm.work import Work, partitions
 
 MARKS = r"^(\s*>)+"  # quote marks that start a line
 INTRODUCTION = r"^(On|Am|Le|El) .{1,200}(wrote|schrieb|écrit|escribió) ?:$"  # the line mail programs put above a quote
@@ -34,8 +35,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     Larger ids are later messages, and a reply quotes earlier ones. Returns
     per row ``conversation_id`` (the first message's id), ``turn`` (0 for it,
     then one more per reply), ``message_id``, ``parent_id``, ``role`` and
-    ``text`` without quoted lines. A passage that several messages wrote
-    belongs to the earliest. Messages that quote nothing known start their own
+    ``text`` without quoted lines. A quoted passage that
+    several earlier messages wrote belongs to the last of them. Messages that quote nothing known start their own
     conversation, as do those without a text, whose text is then empty. Rows
     without a ``message_id`` are left out, since nothing can order them; rows
     that repeat one are returned as often and share its place.
@@ -44,10 +45,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     known = messages.where("message_id is not null").select(
         F.col("message_id").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text"))
     passages = work.keep(_passages(known), "passages")
-    keys = ["kind", "h", "g"]
-    wrote = passages.where("level = 0").groupBy(*keys).agg(F.min("message_id").alias("source"))
-    quoted = passages.where("level > 0").join(wrote, keys).where("source < message_id")
-    votes = quoted.groupBy("message_id", "level", "kind", "source").agg(F.sum("n").alias("n"))
+    votes = _sources(work, passages).groupBy("message_id", "level", "kind", "source").agg(F.sum("n").alias("n"))
     parents = votes.groupBy("message_id").agg(
         F.max_by("source", F.struct(-F.col("level"), "kind", "n", "source")).alias("parent_id"))
     parents = work.keep(parents, "parents")
@@ -81,6 +79,29 @@ def _passages(messages: DataFrame) -> DataFrame:
                         F.length("a").cast("long").alias("n"))
 
 
+def _sources(work: Work, passages: DataFrame) -> DataFrame:
+    """Quoted ``passages``, each with the last earlier message that wrote it as ``source``.
+
+    Messages are dealt to ranges of ids. The last writer is looked up in the
+    quote's own range first, then in the ranges before it, so a passage that
+    many messages hold is never read in one piece.
+    """
+    parts = partitions(work.spark)
+    cuts = passages.agg(F.percentile_approx("message_id", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)).first()[0]
+    cuts = F.lit(sorted(set(cuts or []))).cast("array<bigint>")
+    span = F.size(F.filter(cuts, lambda cut: cut < F.col("message_id")))
+    keys = ["kind", "h", "g"]
+    rows = passages.withColumn("span", span)
+    wrote = F.when(F.col("level") == 0, F.col("message_id"))
+    before = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy(*keys, "span").agg(F.max(wrote).alias("last"), F.max("level").alias("deepest"))
+    earlier = earlier.withColumn("above", F.max("last").over(before)).where("deepest > 0 and above is not null")
+    near = Window.partitionBy(*keys, "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("near", F.max(wrote).over(near)).where("level > 0")
+    found = found.join(earlier.select(*keys, "span", "above"), [*keys, "span"], "left")
+    return found.withColumn("source", F.coalesce("near", "above")).where("source is not null")
+
+
 def _followed(work: Work, links: DataFrame) -> DataFrame:
     """Follow parents to the first message, twice as far in each round, until every message has reached it."""
     first = F.col("parent_id").isNull()
