@@ -50,6 +50,21 @@ def test_main_text(page):
     assert main_text(page) == TEXT
 
 
+LONG = "The path follows the river for an hour, crosses it twice, and then climbs through the wood. Take water with you: there is no spring."
+STORY = f"<p>{LONG}</p><p>Go early.</p><p>{LONG}</p>"
+CARD = "<article class='{}'><h2>Lakes</h2><p>Five lakes to swim in.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><div><h1>Walks</h1>{STORY}</div>{CARD.format('teaser')}{CARD.format('card')}</body>",
+    f"<main><div><h1>Walks</h1>{STORY}</div>{CARD.format('teaser')}</main>",
+    f"<article><h1>Walks</h1><p>{LONG}</p><p>Go early.</p><div class=x7><p>Boots at half price!</p></div><p>{LONG}</p></article>",
+    f"<article><div class=top><h1>Walks</h1></div><div id=b1><div>Boots at half price!</div>{STORY}</div></article><div>All rights reserved.</div>",
+])
+def test_main_text_beside_cards_and_adverts(page):
+    assert main_text(page) == f"Walks {LONG} Go early. {LONG}"
+
+
 def test_pages_of_the_data_set(spark, table):
     pages = table("pages")
     got = extract_main_text(pages).collect()

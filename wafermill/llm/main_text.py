@@ -4,8 +4,10 @@ A page is read into blocks of text, each with its path of tags from the root.
 Blocks on the same path are added up: main text lies on paths with much text
 and much punctuation per block, menus and notices on paths with little of
 both. Both ratios are multiplied, and each path shares its value with the
-paths beside it, so headings and short paragraphs rise with the article around
-them. Paths above the threshold are content.
+paths in the same container, so headings, short paragraphs and lists rise with
+the text around them, while a box inside an article has to hold text of its
+own. Being in ``<article>`` or ``<main>`` doesn't decide, since teasers are
+articles too. Paths above the threshold are content.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ ASIDE = frozenset("nav aside footer form menu dialog".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table".split())
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+# parts of a text that belong to what surrounds them, unlike a div or an article
+PARTS = PARAGRAPHS | LISTS | frozenset("li dt dd caption thead tbody tfoot tr td th blockquote pre figure figcaption header hgroup section details summary address fieldset".split())
 # words in class, id or role that name what isn't main text
 NOT_MAIN = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies disclaimer disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter
@@ -34,6 +39,7 @@ sidebar signup social sponsor sponsored subscribe subscription teaser toolbar wi
 MAIN_TAGS = frozenset(("article", "main"))
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 SPACE = re.compile(r"\s+")
+DIGITS = re.compile(r"\d+")
 UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a tag cut off by the end of the page
 THRESHOLD = 0.2  # of the best path's value
 
@@ -62,7 +68,8 @@ class _Blocks(HTMLParser):
         out = self.stack[-1][2] or tag in SILENT or tag in ASIDE or bool(words & NOT_MAIN and tag not in ("html", "body", "article", "main"))
         if tag == "header" and not any(t in MAIN_TAGS for t, _, _ in self.stack):
             out = True
-        self.stack.append((tag, ".".join([tag, *sorted(marks)]), out))
+        # numbered boxes such as block-1 and block-2 are on one path
+        self.stack.append((tag, ".".join([tag, *sorted(DIGITS.sub("", v) for v in marks)]), out))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -112,8 +119,6 @@ def main_text(html: str | None) -> str:
     page.close()
     page.flush()
     blocks = page.blocks
-    inside = [b for b in blocks if any(p.split(".")[0] in MAIN_TAGS for p in b[0])]
-    blocks = inside or blocks
     if not blocks:
         return ""
     sums = defaultdict(lambda: [0, 0, 0])
@@ -122,25 +127,38 @@ def main_text(html: str | None) -> str:
         own[0] += len(text)
         own[1] += len(PUNCTUATION.findall(text))
         own[2] += 1
-    value = {p: chars / n * (1 + marks / n) for p, (chars, marks, n) in sums.items()}
-    # a path takes the best value among those under the same parent, or under the main element
-    family = defaultdict(float)
-    for p, v in value.items():
-        family[_family(p)] = max(family[_family(p)], v)
-    least = THRESHOLD * max(family.values())
-    return " ".join(text for path, text in blocks if _rises(_family(path), family, least))
+    # a container takes the best value among the paths of its own text
+    value = defaultdict(float)
+    for path, (chars, marks, n) in sums.items():
+        value[_container(path)] = max(value[_container(path)], chars / n * (1 + marks / n))
+    least = THRESHOLD * max(value.values())
+    content = {path for path in sums if _rises(_container(path), value, least)}
+    # a title may have a box of its own beside the text's
+    held = {path[: _main_element(path)] for path in content} - {()}
+    content |= {path for path in sums if _tag(path[-1:]) == "h1" and path[: _main_element(path)] in held}
+    return " ".join(text for path, text in blocks if path in content)
 
 
-def _rises(path: tuple[str, ...], family: dict[tuple[str, ...], float], least: float) -> bool:
-    """Whether the path's own family or one it is nested in holds content, such as a list inside an article."""
-    return any(family.get(path[:i], 0) >= least for i in range(len(path) + 1))
+def _tag(path: tuple[str, ...]) -> str:
+    return path[-1].split(".")[0] if path else ""
 
 
-def _family(path: tuple[str, ...]) -> tuple[str, ...]:
-    for i, name in enumerate(path):
-        if name.split(".")[0] in MAIN_TAGS:
-            return path[: i + 1]
-    return path[:-1]
+def _main_element(path: tuple[str, ...]) -> int:
+    """Length of the path down to its innermost <article> or <main>, 0 without one."""
+    return next((i for i in range(len(path), 0, -1) if _tag(path[:i]) in MAIN_TAGS), 0)
+
+
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    return path[:-1] if _tag(path) in PARAGRAPHS else path
+
+
+def _rises(path: tuple[str, ...], value: dict[tuple[str, ...], float], least: float) -> bool:
+    """Whether the container holds content or is part of one that does, such as a list inside an article."""
+    while value.get(path, 0) < least:
+        if _tag(path) not in PARTS:
+            return False
+        path = path[:-1]
+    return True
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
