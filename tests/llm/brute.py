@@ -77,3 +77,44 @@ def repeated_lines(docs, least):
             changed.update(cut)
             changed.update(enumerate(cut))
     return gone
+
+
+def aligned(texts, encode_a, encode_b):
+    """Per text, tokens and links of two tokenizers and the sums over its links; ``encode`` gives (id, bytes) of each token."""
+    found, counts = [], Counter()
+    for text in texts:
+        whole = b" " + (text or "").encode()
+        a, b = (encode(text) if text else [] for encode in (encode_a, encode_b))
+        if not all(b"".join(part for _, part in own) == whole for own in (a, b)):
+            a = b = []
+        spans = []
+        for own in (a, b):
+            ends = [sum(len(part) for _, part in own[: i + 1]) for i in range(len(own))]
+            spans.append([(i, end - len(part), end) for (i, part), end in zip(own, ends, strict=True)])
+        links = [(i, j) for i, a0, a1 in spans[0] for j, b0, b1 in spans[1] if a0 < b1 and b0 < a1]
+        cuts = sorted({s[2] for s in spans[0]} & {s[2] for s in spans[1]})
+        groups, before = [], 0
+        for cut in cuts:
+            groups.append("|".join(",".join(str(i) for i, _, end in own if before < end <= cut) for own in spans))
+            before = cut
+        counts.update(links)
+        found.append((len(a), len(b), len(groups), links, ";".join(groups)))
+    best = Counter()
+    for (_, j), n in counts.items():
+        best[j] = max(best[j], n)
+    return [(a, b, g, len(links), sum(counts[p] == best[p[1]] for p in links), sum(counts[p] for p in links), text)
+            for a, b, g, links, text in found]
+
+
+def repetition(text):
+    """Words, their characters, symbols, repeated lines and words in repeated eight-word passages."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    seen = Counter(windows)
+    again = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(8)}
+    lines, repeated = set(), 0
+    for line in text.split("\n"):
+        if re.search(r"[^\x20\x09-\x0D]", line):
+            repeated += line in lines
+            lines.add(line)
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeated, len(again)

@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wafermill.llm.alignment import align_tokens
 from wafermill.llm.contamination import find_contamination
+from wafermill.llm.infill import fill_in_middle
 from wafermill.llm.lines import drop_repeated_lines
 from wafermill.llm.main_text import extract_main_text
 from wafermill.llm.minhash import near_duplicates
 from wafermill.llm.packing import cut_pieces, pack
 from wafermill.llm.quality import fit_quality, score_quality
 from wafermill.llm.repeats import remove_repeats
+from wafermill.llm.spread import check_spread, fit_references
 from wafermill.llm.token_files import write_token_files
 from wafermill.llm.vectors import link_vectors
 
@@ -76,3 +79,21 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document's token pieces in sequences of 4096 tokens."""
     return pack(cut_pieces(_table(spark, folder, "documents"), capacity=4096), 4096)
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training; digests of the result and of the text rebuilt from it."""
+    found = fill_in_middle(_table(spark, folder, "documents"), seed=7, percent=100, suffix_first=50)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def documents_spread_like_their_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its repetitions and by how its characters and words are spread."""
+    docs = _table(spark, folder, "documents")
+    return check_spread(docs, fit_references(docs))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokens(_table(spark, folder, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")
