@@ -130,4 +130,5 @@ def test_alignment(table, odd_texts, encoders):
         hashed = {r["doc_id"]: r["groups"] for r in align_tokens(docs, digest=True).collect()}
         assert hashed == {r["doc_id"]: hashlib.sha256(r["groups"].encode()).hexdigest() if r["groups"] else "" for r in got}
     assert align_tokens(odd_texts.limit(0)).count() == 0
+    assert [tuple(r) for r in align_tokens(odd_texts.where("text = '▁ is no space'")).collect()] == [(7, 0, 0, 0, 0, 0, 0, "")]
     assert sorted(r["n_a"] > 5000 for r in align_tokens(odd_texts.where("length(text) > 3000")).collect()) == [True]

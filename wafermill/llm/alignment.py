@@ -13,9 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from wafermill.llm.tokens import slices
 from wafermill.llm.work import Work
 
 BLOCK_BYTES = 4 << 20  # text whose links are counted together before they are shuffled
-MAX_WORDS = 500_000  # words whose alignment a worker remembers; results don't depend on it
+MAX_WORDS = 400_000  # words whose alignment a worker remembers; results don't depend on it
 # a single space between other characters: no token of either side reaches across it from the left
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
@@ -42,27 +41,20 @@ def default_tokenizers() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def common_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[slice, slice]]:
-    """Slices of both token lists between the offsets where tokens of both end."""
-    a_index = {end: i for i, end in enumerate(a_ends, 1)}
-    b_index = {end: i for i, end in enumerate(b_ends, 1)}
-    a = b = 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        yield slice(a, a_index[end]), slice(b, b_index[end])
-        a, b = a_index[end], b_index[end]
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie before every offset at which tokens of both sides end."""
+    a_index, b_index = (dict(zip(ends.tolist(), range(1, len(ends) + 1), strict=True)) for ends in (a_ends, b_ends))
+    common = sorted(a_index.keys() & b_index.keys())
+    return tuple(np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (a_index, b_index))
 
 
-def overlaps(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Positions of all overlapping tokens of one group, given where its tokens end."""
-    a = b = 0
-    while True:
-        yield a, b
-        if a_ends[a] == b_ends[b]:
-            return
-        if a_ends[a] < b_ends[b]:
-            a += 1
-        else:
-            b += 1
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of all overlapping tokens of both sides, and where each overlap ends.
+
+    Between two neighbouring ends of either side lies one token of each.
+    """
+    ends = np.union1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends
 
 
 def _byte_level(token: str, byte_of: dict[str, int]) -> bytes:
@@ -95,7 +87,9 @@ class Aligner:
         size = self.a.get_vocab_size()
         self.a_bytes = [_byte_level(self.a.id_to_token(i) or "", table) for i in range(size)]
         self.b_bytes = [_piece(self.b, i) for i in range(self.b.get_piece_size())]
-        self.names = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.a_sizes, self.b_sizes = (np.array([len(part) for part in own]) for own in (self.a_bytes, self.b_bytes))
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.names, self.last_names, self.closing_names = (np.array([f"{i}{mark}" for i in ids], object) for mark in ",|;")
         self._forget()
 
     def _forget(self) -> None:
@@ -105,30 +99,41 @@ class Aligner:
         self.pairs = np.zeros(0, np.int64)
         self.bounds = np.zeros(1, np.int64)
 
-    def _align(self, word: str, a: list[int], b: list[int], pairs: list[int]) -> tuple[str, tuple[int, int, int, int]]:
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        whole = b" " + word.encode()
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-            return "", (-1, -1, -1, -1)
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        groups, before, names = [], len(pairs), self.names
-        for own_a, own_b in common_groups(a_ends, b_ends):
-            ids_a, ids_b = a[own_a], b[own_b]
-            groups.append(f"{','.join([names[i] for i in ids_a])}|{','.join([names[i] for i in ids_b])}")
-            pairs += [ids_a[i] << 32 | ids_b[j] for i, j in overlaps(a_ends[own_a], b_ends[own_b])]
-        return ";".join(groups), (len(a), len(b), len(groups), len(pairs) - before)
+    def _spelled(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> np.ndarray:
+        """Which words' tokens spell exactly a space and the word on both sides."""
+        whole = (" " + " ".join(words)).encode()
+        if all(b"".join([table[i] for own in ids for i in own]) == whole for ids, table in ((a, self.a_bytes), (b, self.b_bytes))):
+            return np.ones(len(words), bool)
+        return np.array([
+            b"".join([self.a_bytes[i] for i in own_a]) == b"".join([self.b_bytes[i] for i in own_b]) == b" " + word.encode()
+            for word, own_a, own_b in zip(words, a, b, strict=True)])
 
     def _learn(self, words: list[str]) -> None:
-        coded_a = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        coded_b = self.b.encode(words, num_threads=1)
-        pairs, sizes = [], []
-        for word, a, b in zip(words, coded_a, coded_b, strict=True):
-            text, size = self._align(word, a.ids, b, pairs)
+        a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+        b = self.b.encode(words, num_threads=1)
+        good = self._spelled(words, a, b)
+        sizes = np.full((len(words), 4), -1, np.int64)
+        a, b = (np.array([i for own, ok in zip(ids, good, strict=True) if ok for i in own], np.int64) for ids in (a, b))
+        word_ends = np.cumsum([len(w.encode()) + 1 for w, ok in zip(words, good, strict=True) if ok])
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_cuts, b_cuts = common_cuts(a_ends, b_ends)
+        a_at, b_at, ends = overlaps(a_ends, b_ends)
+        before = [np.searchsorted(e, word_ends, side="right") for e in (a_ends, b_ends, a_ends[a_cuts - 1], ends)]
+        sizes[good] = np.diff(np.stack(before, 1), axis=0, prepend=0)
+
+        # every group's ids of A, then those of B, each with the mark that follows it
+        text, b_before = np.empty(len(a) + len(b), object), np.append(0, b_cuts)[:-1]
+        text[np.arange(len(a)) + np.repeat(b_before, np.diff(a_cuts, prepend=0))] = self.names[a]
+        text[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = self.names[b]
+        text[a_cuts + b_before - 1] = self.last_names[a[a_cuts - 1]]
+        text[a_cuts + b_cuts - 1] = self.closing_names[b[b_cuts - 1]]
+        text, at = text.tolist(), 0
+        for word, n in zip(words, (sizes[:, 0] + sizes[:, 1]).tolist(), strict=True):
             self.slots[word] = len(self.groups)
-            self.groups.append(text)
-            sizes.append(size)
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
+            self.groups.append("".join(text[at : at + max(n, 0)]))
+            at += max(n, 0)
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.pairs = np.concatenate([self.pairs, a[a_at] << 32 | b[b_at]])
         self.bounds = np.concatenate([[0], np.cumsum(np.maximum(self.sizes[:, 3], 0))])
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -195,7 +200,7 @@ def _blocks(paths: tuple[str, str], digest: bool) -> Callable:
                 used, local = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_inverse=True)
                 sizes = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(align.sizes[used][local], 0)])
                 sizes = sizes[ends[1:]] - sizes[ends[:-1]]
-                groups = [finish(";".join(map(align.groups.__getitem__, own.tolist()))) if len(own) else "" for own in found]
+                groups = [finish("".join(map(align.groups.__getitem__, own.tolist()))[:-1]) if len(own) else "" for own in found]
                 local = local.astype("<u4")
                 n = batch.num_rows
                 rows = [pa.array([block] * n, pa.int64()), batch.column(0), *(pa.array(c) for c in sizes.T),
