@@ -28,6 +28,7 @@ CHANCE = 2  # short texts may be farther off, by this many times what chance alo
 MIN_WORDS = 20  # shorter texts fail
 MIN_COMPARED = 40  # words from which the choice of words is compared too
 WINDOW = 8  # words of a passage that counts as repeated
+SLICE_BYTES = 4 << 20  # text judged at once
 MAX_REPEATED = 30  # percent of words in repeated passages beyond which a text fails
 
 _WHITE = b" \t\n\v\f\r"
@@ -210,7 +211,7 @@ def _judge(shared) -> Callable:
 
     def run(batches):
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, SLICE_BYTES):
                 found = judge(batch.column(1), shared.value)
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(found[c]) for c in names)], names=["doc_id", *names])
 
