@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafermill.functions.cells import is_finite
-from wafermill.operators import catalogs, screening, stats
+from wafermill.operators import catalogs, formulas, screening, stats, variation
 from wafermill.plans.replay import Replay
 from wafermill.schemas import WAFER_KEY
 from wafermill.session import join_small
@@ -230,3 +230,31 @@ def lot_limit_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
     r = _replay(spark, landing_dir)
     lots = stats.item_stats(r.test_data, ["project_id", "lot", "measurement"]).where("n_finite >= 1")
     return screening.limit_position(lots, r.test_items, _item_rows(r))
+
+
+def apply_item_formulas(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every catalogued reading converted by its test item's formula."""
+    r = _replay(spark, landing_dir)
+    return formulas.apply_item_formulas(r.test_data, r.test_items, _item_rows(r))
+
+
+def _within_spec(r: Replay) -> DataFrame:
+    items = r.test_items.select("project_id", F.col("item").alias("measurement"), "hard_low", "hard_high")
+    return variation.within_spec(r.test_data, items, _item_rows(r))
+
+
+def item_variation_sources(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per measurement: shares of the variation between lots, between wafers and within wafers."""
+    r = _replay(spark, landing_dir)
+    return variation.variation_sources(_within_spec(r), _item_rows(r))
+
+
+def dut_attribute_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per design type, measurement type and numeric DUT attribute: the line that fits the readings within spec."""
+    r = _replay(spark, landing_dir)
+    items = r.test_items.select(
+        "project_id", F.col("item").alias("measurement"), F.col("measurement").alias("measurement_type"),
+        "dut_name", "hard_low", "hard_high")
+    items = join_small(items, r.duts.select("project_id", "dut_name", "design_type"), ["project_id", "dut_name"], rows=_dut_rows(r))
+    readings = variation.within_spec(r.test_data, items.where("design_type is not null"), _item_rows(r))
+    return variation.attribute_trends(readings, r.duts, _item_rows(r), _dut_rows(r))
