@@ -88,6 +88,7 @@ class World:
     rejected: dict = field(default_factory=dict)
     wafer_history: dict = field(default_factory=dict)
     lot_history: dict = field(default_factory=dict)
+    arrived: dict = field(default_factory=dict)  # (load, *key): a load's reading and its test item at that moment
 
 
 def _table(root: str, name: str) -> list[dict]:
@@ -201,6 +202,7 @@ def replay(root: str) -> World:
                 if row:
                     key = (pid, row["lot"], row["wafer"], row["x"], row["y"], row["measurement"])
                     w.data[key] = row
+                    w.arrived[(lid, *key)] = (row, w.items.get((pid, row["measurement"])))
             if row:
                 accepted += 1
             else:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafermill.functions.cells import is_finite
-from wafermill.operators import catalogs, formulas, screening, stats, variation
+from wafermill.operators import catalogs, formulas, patterns, screening, stats, variation
 from wafermill.plans.replay import Replay
-from wafermill.schemas import WAFER_KEY
+from wafermill.schemas import KEYS, WAFER_KEY
 from wafermill.session import join_small
 from wafermill.sources.landing import landing
 
@@ -238,15 +238,15 @@ def apply_item_formulas(spark: SparkSession, landing_dir: str) -> DataFrame:
     return formulas.apply_item_formulas(r.test_data, r.test_items, _item_rows(r))
 
 
-def _within_spec(r: Replay) -> DataFrame:
+def _within_spec(r: Replay, readings: DataFrame) -> DataFrame:
     items = r.test_items.select("project_id", F.col("item").alias("measurement"), "hard_low", "hard_high")
-    return variation.within_spec(r.test_data, items, _item_rows(r))
+    return variation.within_spec(readings, items, _item_rows(r))
 
 
 def item_variation_sources(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per measurement: shares of the variation between lots, between wafers and within wafers."""
     r = _replay(spark, landing_dir)
-    return variation.variation_sources(_within_spec(r), _item_rows(r))
+    return variation.variation_sources(_within_spec(r, r.test_data), _item_rows(r))
 
 
 def dut_attribute_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -258,3 +258,20 @@ def dut_attribute_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     items = join_small(items, r.duts.select("project_id", "dut_name", "design_type"), ["project_id", "dut_name"], rows=_dut_rows(r))
     readings = variation.within_spec(r.test_data, items.where("design_type is not null"), _item_rows(r))
     return variation.attribute_trends(readings, r.duts, _item_rows(r), _dut_rows(r))
+
+
+def wafer_fail_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per wafer: clusters of neighbouring dies with readings outside hard limits."""
+    return patterns.fail_clusters(screening.die_fail_map(_screen(_replay(spark, landing_dir))))
+
+
+def lot_mean_shifts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per measurement: the levels that its lot means keep to, lots in the order in which they were first loaded."""
+    r = _replay(spark, landing_dir)
+    readings = r.parsed("test_data", distinct_lines=False).groupBy(*KEYS["test_data"]).agg(
+        F.max_by("value", F.struct("load_order", "line_no")).alias("value"), F.min("load_order").alias("first"))
+    first = readings.groupBy("project_id", "lot").agg(F.min("first").alias("first"))
+    offsets = variation.with_offsets(_within_spec(r, readings.drop("first")), ["project_id", "measurement"], _item_rows(r))
+    means = offsets.groupBy("project_id", "measurement", "lot", "centre", "width").agg(F.avg("offset").alias("offset"))
+    means = means.withColumn("mean", F.col("centre") + F.col("width") * F.col("offset"))
+    return patterns.mean_levels(means.join(first, ["project_id", "lot"]))
