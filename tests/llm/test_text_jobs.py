@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tests.llm import brute
+from wafermill.llm import minhash
 from wafermill.llm.contamination import find_contamination
 from wafermill.llm.lines import drop_repeated_lines
 from wafermill.llm.minhash import near_duplicates
@@ -62,6 +63,30 @@ def test_links_between_members_that_differ_from_the_centre(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == want and len(set(want.values())) == 1
 
 
+@pytest.mark.parametrize("block", [3, 512])
+def test_members_that_link_with_each_other_only(spark, monkeypatch, block):
+    # made-up edits of one text: most lie too far from the centre, some of them in groups of their own
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+
+    def edited(words, n):
+        out = list(words)
+        for i in rnd.sample(range(len(out)), n):
+            out[i] = f"x{rnd.random()}"
+        return out
+
+    texts = [base] + [edited(base, 3) for _ in range(8)]
+    for _ in range(12):
+        other = edited(base, 14)
+        texts += [other, *(edited(other, rnd.choice([3, 6, 9])) for _ in range(rnd.randint(0, 4)))]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = {d: brute.shingles(t, 3) for d, t in rows}
+    want = brute.components(sets, brute.similar(sets, 85))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == want and len(set(want.values())) > 8
+
+
 def test_repeated_lines(spark, table, odd_docs):
     for docs in (table("documents"), odd_docs):
         texts = brute.texts(docs)
