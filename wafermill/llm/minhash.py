@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wafermill.llm.components import connected_components
+from wafermill.llm.marks import may_match
 from wafermill.llm.shingles import shingle_sets
 from wafermill.llm.tokens import slices
 from wafermill.llm.work import Work
@@ -58,7 +59,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = work.keep(members.join(centres, ["band", "key"]), "members")
     star = members.where("rep <> centre").select(F.col("rep").alias("a"), F.col("centre").alias("b")).distinct()
     ids = members.select(F.col("rep").alias("doc_id")).distinct()
-    sets = work.keep(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, shingles binary")
+    asked = may_match(texts, ids, "_asked", "doc_id").where("_asked").drop("_asked")
+    sets = work.keep(asked.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id bigint, shingles binary")
                      .dropDuplicates(["doc_id"]), "sets")
     stars = work.keep(_compared(star, sets, percent), "stars")
     links = stars.where("linked").select("a", "b").union(_between_members(stars, percent))
