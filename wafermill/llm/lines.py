@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wafermill.llm.contamination import _held
+from wafermill.llm.marks import may_match
 from wafermill.llm.work import Work
 
 
@@ -65,7 +66,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     stay = stay.groupBy("at.doc_id", "at.version").agg(F.collect_list("at.line").alias("stay"))
     stay = work.keep(stay, "stay")
     work.drop("firsts", "changed")
-    return _rebuilt(docs, stay)
+    # texts that keep all their lines stay where they are
+    cut = may_match(docs, work.keep(_cut(docs, stay), "cut"), "_cut", "doc_id", "version")
+    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
+    whole = cut.where("not _cut").select("doc_id", "text", F.when(F.col("text").isNull(), 0).otherwise(lines).cast("long").alias("n_lines"),
+                                         F.lit(0).cast("long").alias("n_removed"), "row")
+    return whole.union(_rebuilt(cut.where("_cut").drop("_cut"), stay))
+
+
+def _cut(docs: DataFrame, stay: DataFrame) -> DataFrame:
+    """The documents that lose a line: fewer lines stay than hold anything but white space."""
+    filled = F.regexp_count("text", F.lit(r"\S[^\n]*"))
+    sizes = docs.where("text is not null").select("doc_id", "version", filled.alias("filled"))
+    left = stay.select("doc_id", "version", F.size("stay").alias("n"))
+    return _matched(sizes, left, "left").where("coalesce(n, 0) < filled").select("doc_id", "version").distinct()
 
 
 def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
