@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wafermill.llm.contamination import find_contamination
 from wafermill.llm.lines import drop_repeated_lines
+from wafermill.llm.marks import may_match
 from wafermill.llm.minhash import near_duplicates
 from wafermill.llm.packing import cut_pieces, pack
 from wafermill.llm.quality import fit_quality, score_quality
@@ -38,9 +39,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares most of its five-word shingles."""
+    """One document of each group that shares most of its five-word shingles, and one of equal rows."""
     groups = near_duplicates(docs, 5, 80)
-    return _without(docs, groups.where(~F.col("kept")))
+    kept = _without(docs, groups.where(~F.col("kept")))
+    # ids that come more than once are rare; only their texts are compared
+    again = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    kept = may_match(kept, again, "_again", "doc_id")
+    return kept.where("not _again").union(kept.where("_again").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
