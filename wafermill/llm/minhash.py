@@ -33,6 +33,7 @@ ROWS, BANDS = 5, 24
 BINS = ROWS * BANDS
 BLOCK, BLOCK_BYTES = 512, 32 << 20  # members of a star compared at once, and the room that their differences may take
 COLUMNS = 4096  # shingles counted at once
+SLICE_BYTES = 4 << 20  # text turned into shingles at once
 _PROBES = np.random.default_rng(7).integers(0, BINS, (400, BINS))
 
 MARKS = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
@@ -78,7 +79,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def _marks(width: int) -> Callable:
     def run(batches):
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, SLICE_BYTES):
                 sets = shingle_sets(batch.column(1), width)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -119,7 +120,7 @@ def _bands(bins: np.ndarray) -> np.ndarray:
 def _sets(width: int) -> Callable:
     def run(batches):
         for whole in batches:
-            for batch in slices(whole, 1):
+            for batch in slices(whole, 1, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())],
                     names=["doc_id", "shingles"])
