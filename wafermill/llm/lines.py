@@ -87,7 +87,9 @@ def _changed(work: Work, docs: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.select("at.*", F.explode(F.array_compact(F.array(*[f"half{i}" for i in range(4)]))).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     near = halves.join(shared, "half", "left_semi").groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines"))
-    texts = _matched(docs.drop("row"), work.keep(near, "shared"), "inner")
+    near = work.keep(near, "shared")
+    asked = may_match(docs.drop("row"), near.select("doc_id", "version"), "_asked", "doc_id", "version").where("_asked")
+    texts = _matched(asked.drop("_asked"), near, "inner")
     rows = _held(texts, split=F.split("text", "\n")).select(
         "doc_id", "version", F.inline(F.transform("lines", lambda i: F.struct(i.alias("line"), F.lower(F.get("split", i)).alias("raw"))))).distinct()
     rows = rows.select(F.struct("doc_id", "line", "version").alias("at"), F.split(_spaced("raw"), " ").alias("words"))
