@@ -181,7 +181,8 @@ def _between_members(stars: DataFrame, percent: int) -> DataFrame:
         x, y = np.nonzero(_alike(sizes[first][:, None] + sizes[second], differing, percent))
         return _spanning(ids[first[x]], ids[second[y]])
 
-    return dealt.groupBy("b", "i", "j").applyInArrow(run, "a bigint, b bigint")
+    # dealt anew, or all blocks of one star would stay in the task that counted them
+    return dealt.repartition("b", "i", "j").groupBy("b", "i", "j").applyInArrow(run, "a bigint, b bigint")
 
 
 def _common(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
