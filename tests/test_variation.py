@@ -119,3 +119,63 @@ def test_trend_of_made_up_structures(spark, tmp_folder):
     assert got.keys() == {("t", "V", "Lg"), ("t", "C", "Lg")}
     assert got[("t", "C", "Lg")] == (2, 2, 0.0, 2.5, None)
     assert np.allclose(got[("t", "V", "Lg")], (3, 9, 3, 1e10, 1), rtol=1e-9)
+
+
+def _distances(world):
+    """Distances from the inverse covariance, per die and device."""
+    dies, groups = defaultdict(dict), defaultdict(dict)
+    for key, item, value in _within(world):
+        if item["dut_name"]:
+            dies[(*key[:5], item["dut_name"])][key[5]] = value
+    for die, values in dies.items():
+        if len(values) > 1:
+            groups[(*die[:2], die[5], tuple(sorted(values)))][die] = [values[m] for m in sorted(values)]
+    for (*_, names), own in groups.items():
+        v, n, m = np.array(list(own.values())), len(own), len(names)
+        apart = v - v.mean(0)
+        found = [None] * n
+        if n > m and np.ptp(v, axis=0).all() and np.linalg.eigvalsh(np.corrcoef(v.T))[0] >= 1e-9:
+            unit = apart / v.std(0)
+            found = np.sqrt(np.einsum("ij,jk,ik->i", unit, np.linalg.inv(np.cov(unit.T)), unit))
+        yield from ((die, (m, n, d)) for die, d in zip(own, found, strict=True))
+
+
+def _same_distances(rows, want):
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in rows}
+    assert len(got) == len(rows) and got.keys() == want.keys()
+    for die, (items, dies, distance) in want.items():
+        assert got[die][:2] == (items, dies)
+        if distance is None:
+            assert got[die][2] is None, die
+        else:
+            assert math.isclose(got[die][2], distance, rel_tol=1e-6, abs_tol=1e-6), die
+    return got
+
+
+def test_die_distances(spark, data_dir):
+    want = dict(_distances(replay(f"{data_dir}/odd")))
+    assert len(want) > 100 and {d is None for *_, d in want.values()} == {True, False}
+    _same_distances(analytics.die_multivariate_outliers(spark, f"{data_dir}/odd").collect(), want)
+
+
+def test_distances_of_made_up_dies(spark, tmp_folder):
+    """Units that differ by 1e12, one measurement that repeats another, a constant, few dies, and a die that stands out in combination only."""
+    rng = np.random.default_rng(5)
+    items = [ITEMS] + [f"{i},T,{d},-1e15,1e15" for d, own in (("d", "abc"), ("twice", "ef"), ("still", "gh"), ("few", "ij"), ("single", "k"), ("", "lm")) for i in own]
+    lines = [READINGS]
+    for i in range(200):
+        a = rng.normal()
+        at = f"L,{i % 7},{i},0"
+        b = a + (0.1 * rng.normal() if i else 1.5)
+        lines += [f"{at},a,{5 + a!r}", f"{at},b,{1e12 * b!r}", f"{at},e,{a!r}", f"{at},f,{2 * a!r}", f"{at},g,{a!r}", f"{at},h,3", f"{at},k,1", f"{at},l,1", f"{at},m,2"]
+        lines += [f"{at},c,{rng.normal()!r}"] * (i % 3 > 0) + [f"{at},i,{a!r}", f"{at},j,{b!r}"] * (i < 2)
+    root = make_landing(spark, tmp_folder, [("dev", "test_items", items), ("dev", "test_data", lines)])
+    got = _same_distances(analytics.die_multivariate_outliers(spark, root).collect(), dict(_distances(replay(root))))
+    assert {d[5] for d in got} == {"d", "twice", "still", "few"} and all(v[2] is None for d, v in got.items() if d[5] != "d")
+    groups = defaultdict(list)
+    for die, (m, n, distance) in got.items():
+        if die[5] == "d":
+            groups[(m, n)].append((distance, die[3]))
+    assert {m for m, _ in groups} == {2, 3} and max(groups[(2, 67)])[1] == 0
+    for (m, n), own in groups.items():
+        assert len(own) == n and math.isclose(sum(d * d for d, _ in own), m * (n - 1), rel_tol=1e-9)

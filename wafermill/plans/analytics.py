@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wafermill.functions.cells import is_finite
-from wafermill.operators import catalogs, formulas, patterns, screening, stats, variation
+from wafermill.operators import catalogs, formulas, multivariate, patterns, screening, stats, variation
 from wafermill.plans.replay import Replay
 from wafermill.schemas import KEYS, WAFER_KEY
 from wafermill.session import join_small
@@ -275,3 +275,11 @@ def lot_mean_shifts(spark: SparkSession, landing_dir: str) -> DataFrame:
     means = offsets.groupBy("project_id", "measurement", "lot", "centre", "width").agg(F.avg("offset").alias("offset"))
     means = means.withColumn("mean", F.col("centre") + F.col("width") * F.col("offset"))
     return patterns.mean_levels(means.join(first, ["project_id", "lot"]))
+
+
+def die_multivariate_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per die and device: how far its readings within spec lie from the lot's, taken together."""
+    r = _replay(spark, landing_dir)
+    items = r.test_items.select("project_id", F.col("item").alias("measurement"), "dut_name", "hard_low", "hard_high")
+    readings = variation.within_spec(r.test_data, items.where("dut_name <> ''"), _item_rows(r))
+    return multivariate.die_distances(readings, _item_rows(r))
