@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -65,6 +66,28 @@ def test_main_text_beside_cards_and_adverts(page):
     assert main_text(page) == f"Walks {LONG} Go early. {LONG}"
 
 
+@pytest.mark.parametrize("page", [
+    f"<article><div class=article-header><h1>Walks</h1></div>{STORY}</article>",
+    f"<article><h1>Walks</h1><p>{LONG}</p><p class=related-work>Go early.</p><p>{LONG}</p><p class=ad>Boots at half price!</p></article>",
+    f"<article><h1>Walks</h1><![<>{STORY}<![if !IE]></article><![a b",
+    f"<article><h1>Walks</h1><![CDATA[ x > y ]]>{STORY}</article>",
+])
+def test_main_text_of_odd_names_and_markup(page):
+    assert main_text(page) == f"Walks {LONG} Go early. {LONG}"
+
+
+def test_broken_pages(spark):
+    parts = ["<", ">", "<!", "<![", "<!-", "<!--", "-->", "]]>", "<?", "</", "/>", "&", "&#", "&#x110000;", "&amp", "'", '"', "=", "<p", "<b>", "</b>", "<div class=", "</div>",
+             "<li>", "<article>", "</article>", "<script>", "</script", "<td>", "CDATA[", "[", "x", " ", "a.", "\0", "é"]
+    rnd = random.Random(8)
+    for _ in range(20_000):
+        main_text("".join(rnd.choices(parts, k=rnd.randint(1, 14))))
+    deep = "".join(f"<div>{i}" for i in range(10_000))
+    start = time.perf_counter()
+    assert main_text(f"{deep}<p>{LONG}</p>") == f"{9_999} {LONG}"
+    assert time.perf_counter() - start < 3
+
+
 def test_pages_of_the_data_set(spark, table):
     pages = table("pages")
     got = extract_main_text(pages).collect()

@@ -26,6 +26,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SILENT = frozenset("script style noscript template svg math head title iframe object canvas audio video select textarea button".split())
 ASIDE = frozenset("nav aside footer form menu dialog".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+P_HOLDERS = CLOSES_P - {"p"}
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -36,6 +37,7 @@ NOT_MAIN = frozenset("""ad ads advert adverts advertisement banner breadcrumb br
 contentinfo cookie cookies disclaimer disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter
 notice notices notification pager pagination popup promo promoted promotion related reply replies respond search share sharing
 sidebar signup social sponsor sponsored subscribe subscription teaser toolbar widget""".split())
+HEADERS = frozenset(("header", "masthead"))
 MAIN_TAGS = frozenset(("article", "main"))
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 SPACE = re.compile(r"\s+")
@@ -45,14 +47,34 @@ THRESHOLD = 0.2  # of the best path's value
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page, each with its tag path and whether a container rules it out."""
+    """Text blocks of a page, each with the number of its tag path.
+
+    Path 0 is the page's; every other one has a parent with a smaller number.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, name in the path, ruled out
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, path, whether it or a container is ruled out
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.parents, self.tags = [0], [""]
+        self.mains = [0]  # the innermost <article> or <main> of each path, 0 without one
+        self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
-        self.path: tuple[str, ...] = ()
+        self.path = 0
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # not a section that HTML knows; browsers take it for a comment
+            return self.parse_bogus_comment(i, 0)
+
+    def _step(self, parent: int, tag: str, name: str) -> int:
+        path = self.numbers.setdefault((parent, name), len(self.tags))
+        if path == len(self.tags):
+            self.parents.append(parent)
+            self.tags.append(tag)
+            self.mains.append(path if tag in MAIN_TAGS else self.mains[parent])
+        return path
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -60,16 +82,15 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag in CLOSES_P:
-            self._close({"p"}, CLOSES_P - {"p"})
+            self._close({"p"}, P_HOLDERS)
         if tag in SELF_CLOSING:
             self._close(SELF_CLOSING[tag], LISTS)
+        _, parent, out = self.stack[-1]
         marks = [v for k, v in attrs if k in ("class", "id", "role") and v]
-        words = {w for v in marks for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
-        out = self.stack[-1][2] or tag in SILENT or tag in ASIDE or bool(words & NOT_MAIN and tag not in ("html", "body", "article", "main"))
-        if tag == "header" and not any(t in MAIN_TAGS for t, _, _ in self.stack):
-            out = True
+        out = out or tag in SILENT or tag in ASIDE or _named_otherwise(tag, marks, inside=self.mains[parent] > 0)
         # numbered boxes such as block-1 and block-2 are on one path
-        self.stack.append((tag, ".".join([tag, *sorted(DIGITS.sub("", v) for v in marks)]), out))
+        path = parent if tag in INLINE else self._step(parent, tag, ".".join([tag, *sorted(DIGITS.sub("", v) for v in marks)]))
+        self.stack.append((tag, path, out))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -99,7 +120,7 @@ class _Blocks(HTMLParser):
         if self.stack[-1][2]:
             return
         if not self.text:
-            self.path = tuple(name for tag, name, _ in self.stack[1:] if tag not in INLINE)
+            self.path = self.stack[-1][1]
         self.text.append(data)
 
     def flush(self):
@@ -110,6 +131,23 @@ class _Blocks(HTMLParser):
             self.text = []
 
 
+def _named_otherwise(tag: str, marks: list[str], inside: bool) -> bool:
+    """Whether a tag's names say that it isn't main text; ``inside`` an article or main, headers belong to it.
+
+    One word of a box's name is enough, as in ``cookie-notice``. A paragraph
+    has to have it for a whole name: ``related-work`` may well be content.
+    """
+    if tag == "header" and not inside:
+        return True
+    if not marks or tag in ("html", "body", *MAIN_TAGS):
+        return False
+    if tag in PARAGRAPHS:
+        words = {w.lower() for v in marks for w in v.split()}
+    else:
+        words = {w for v in marks for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
+    return bool(words & (NOT_MAIN - HEADERS if inside else NOT_MAIN))
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: content blocks in page order, joined by one space."""
     if not html:
@@ -118,47 +156,29 @@ def main_text(html: str | None) -> str:
     page.feed(UNFINISHED.sub("", html))
     page.close()
     page.flush()
-    blocks = page.blocks
-    if not blocks:
+    if not page.blocks:
         return ""
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, text in page.blocks:
         own = sums[path]
         own[0] += len(text)
         own[1] += len(PUNCTUATION.findall(text))
         own[2] += 1
     # a container takes the best value among the paths of its own text
-    value = defaultdict(float)
+    container = {path: page.parents[path] if page.tags[path] in PARAGRAPHS else path for path in sums}
+    value = [0.0] * len(page.tags)
     for path, (chars, marks, n) in sums.items():
-        value[_container(path)] = max(value[_container(path)], chars / n * (1 + marks / n))
-    least = THRESHOLD * max(value.values())
-    content = {path for path in sums if _rises(_container(path), value, least)}
+        value[container[path]] = max(value[container[path]], chars / n * (1 + marks / n))
+    least = THRESHOLD * max(value)
+    # parts of a container that holds content are content too, such as a list inside an article
+    holds = []
+    for path, tag in enumerate(page.tags):
+        holds.append(value[path] >= least or (tag in PARTS and holds[page.parents[path]]))
+    content = {path for path in sums if holds[container[path]]}
     # a title may have a box of its own beside the text's
-    held = {path[: _main_element(path)] for path in content} - {()}
-    content |= {path for path in sums if _tag(path[-1:]) == "h1" and path[: _main_element(path)] in held}
-    return " ".join(text for path, text in blocks if path in content)
-
-
-def _tag(path: tuple[str, ...]) -> str:
-    return path[-1].split(".")[0] if path else ""
-
-
-def _main_element(path: tuple[str, ...]) -> int:
-    """Length of the path down to its innermost <article> or <main>, 0 without one."""
-    return next((i for i in range(len(path), 0, -1) if _tag(path[:i]) in MAIN_TAGS), 0)
-
-
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    return path[:-1] if _tag(path) in PARAGRAPHS else path
-
-
-def _rises(path: tuple[str, ...], value: dict[tuple[str, ...], float], least: float) -> bool:
-    """Whether the container holds content or is part of one that does, such as a list inside an article."""
-    while value.get(path, 0) < least:
-        if _tag(path) not in PARTS:
-            return False
-        path = path[:-1]
-    return True
+    held = {page.mains[path] for path in content} - {0}
+    content |= {path for path in sums if page.tags[path] == "h1" and page.mains[path] in held}
+    return " ".join(text for path, text in page.blocks if path in content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
