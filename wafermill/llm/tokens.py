@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 
 END = 1  # closes every document
 _SEPARATOR = "<|endoftext|>"
+# Latin, Cyrillic and Chinese letters that stay letters when the tokenizer normalises them. İ gets a dot
+# of its own in lower case, and some letters of other scripts fall apart; a mark after them joins that part.
+_LETTERS = r"A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ一-鿿"
 _SMALL = re.compile("[a-zß-öø-ÿ]+").fullmatch  # Latin small letters, which normalisation leaves alone
 
 
@@ -72,8 +75,8 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another without end ids, and the bounds of each text in them."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        # the tokenizer parts letters from these marks too; parting them here leaves fewer words to learn
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\pL)([.,!%#$&*])", r"\1 \2"))
+        # the tokenizer parts these letters from marks too; parting them here leaves fewer words to learn
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, rf"([{_LETTERS}])([.,!%#$&*])", r"\1 \2"))
         ends = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
         # upper case is folded by the tokenizer anyway; folding it here too halves the words to learn
