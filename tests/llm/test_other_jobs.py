@@ -22,7 +22,8 @@ def test_vector_links(spark):
         rows.append((i, [float(x) for x in v * rnd.uniform(0.1, 9)], int(i % 5 == 0)))
     rows += [(900 + i, rows[3][1], rows[3][2]) for i in range(40)]
     rows += [(1000, None, 1), (1001, [0.0] * 16, 1), (1002, [math.nan] * 16, 1), (1003, rows[0][1], None),
-             (1004, [math.inf] + [1.0] * 15, 1), (1005, [None] + [1.0] * 15, 1)]
+             (1004, [math.inf] + [1.0] * 15, 1), (1005, [None] + [1.0] * 15, 1),
+             (1006, rows[0][1][:15], rows[0][2]), (1007, rows[0][1][:15], rows[0][2]), (1008, [*rows[0][1], 0.0], rows[0][2])]
     good = {i: (np.array(v) / np.linalg.norm(v), k) for i, v, k in rows[:940]}
     ids = list(good)
     near = np.array([good[i][0] for i in ids]) @ np.array([good[i][0] for i in ids]).T >= 0.98

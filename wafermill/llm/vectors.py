@@ -37,12 +37,13 @@ EDGES = "a bigint, b bigint, near double"
 def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """Links between vectors of one label whose cosine is at least ``least``.
 
-    ``vectors`` has ``vec_id``, ``embedding`` (equally long arrays) and
+    ``vectors`` has ``vec_id``, ``embedding`` (an array) and
     ``label``; other columns are ignored. Returns per row ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (smallest
     ``vec_id`` reachable, itself included) and ``kept`` (true for that one).
     Vectors without a label or an id, null, zero or with missing or infinite
-    parts link with nothing. Rows that repeat a ``vec_id`` are one vector.
+    parts link with nothing, nor do those whose length isn't the most common
+    one (the greater of equally common ones). Rows that repeat a ``vec_id`` are one vector.
     """
     spark = vectors.sparkSession
     work = Work(spark, "vectors")
@@ -50,7 +51,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     good = F.expr("vec_id is not null and label is not null and v is not null and size(v) > 0"
                   " and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x <> 0)")
     # equal vectors stand for each other, so only different ones need neighbours
-    usable = rows.where(good).dropDuplicates(["vec_id"])
+    usable = rows.where(good)
+    length = usable.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    usable = usable.where(F.size("v") == (length["length"] if length else 0)).dropDuplicates(["vec_id"])
     classes = work.keep(usable.groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
     points = classes.select("id", "label", "v")
     sample = _sample(points)
