@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from wafermill.functions.cells import _DIGITS_FROM, _DIGITS_TO, _DOUBLE_PATTERN, _INT_PATTERN, TRIM_CHARS
 from wafermill.functions.cells import parse_double, parse_int, split_cells, trim_cell
-from wafermill.operators.parse import parse_measurement_lines, with_positions
+from wafermill.operators.parse import parse_measurement_lines, touched_wafer_cells, with_positions
 
 JAVA_COMPILES_UP_TO = 8000  # bytes of one method
 
@@ -41,3 +41,12 @@ def test_conversion_stays_small_enough_to_be_compiled(spark):
     stages = rows._jdf.queryExecution().debug().codegenToSeq()
     sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
     assert sizes and max(sizes) < JAVA_COMPILES_UP_TO
+
+
+def test_touched_wafers_need_only_two_cells(spark):
+    texts = ["A,1,0,0,m,1", " A ,\t1,x,y,,", "A, ", "A,,0,0,m,1", "A,,", "A", "", ",,", ",1,0,0,m,1"]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "load_id long, line string").withColumn(
+        "names", F.split(F.lit("lot,wafer,x,y,measurement,value"), ","))
+    lines = with_positions(lines, "test_data")
+    whole = parse_measurement_lines(lines).where("touched").select("load_id", "lot", "wafer").collect()
+    assert len(whole) == 5 and sorted(touched_wafer_cells(lines).select("load_id", "lot", "wafer").collect()) == sorted(whole)

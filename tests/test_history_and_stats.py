@@ -30,6 +30,10 @@ def test_touched_wafer_rows(spark, root, world):
     assert got == world.wafer_history
 
 
+def test_wafer_history_converts_the_lines_once(spark, root):
+    assert not [f for f in history.touched_wafer_rows(spark, root).inputFiles() if "_lines" in f]
+
+
 def test_touched_lot_wafers(spark, root, world):
     got = {(r["load_id"], r["project_id"], r["lot"]): r["wafer_cnt"]
            for r in history.touched_lot_wafers(spark, root).collect()}
