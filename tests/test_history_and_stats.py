@@ -224,6 +224,28 @@ def test_sigma_clip_of_equal_readings(spark, tmp_folder):
     assert got == {"three": (3, 3, 0.1, 0.0, 0), "outlier": (21, 20, 0.1, 0.0, 1)}
 
 
+def test_sigma_clip_needs_no_pass_per_round(spark, tmp_folder):
+    from wafermill.operators.stats import sigma_clip
+    from wafermill.session import Staging
+
+    class Counted(Staging):
+        kept = 0
+
+        def keep(self, df, name):
+            self.kept += 1
+            return super().keep(df, name)
+
+    rows = [(g, float(v)) for g in "ab" for v in [*range(40), *[100.0 * 20**i for i in range(6)]]] + [("big", 1e308), ("big", -1e308)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    one, many = Counted(spark, tmp_folder), Counted(spark, tmp_folder)
+    at_once = {tuple(r) for r in sigma_clip(df, ["g"], one).collect()}
+    in_rounds = {r["g"]: r for r in sigma_clip(df, ["g"], many, at_once=10).collect()}
+    assert {r[:3] + r[5:] for r in at_once} == {tuple(in_rounds[g])[:3] + tuple(in_rounds[g])[5:] for g in in_rounds}
+    for r in at_once:
+        assert r[3:5] == pytest.approx(tuple(in_rounds[r[0]])[3:5], nan_ok=True)
+    assert max(r[5] for r in at_once) >= 5 and one.kept == 2 < many.kept
+
+
 def test_wafer_radial_profile(spark, root, world):
     from math import isqrt
 
