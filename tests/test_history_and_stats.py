@@ -40,6 +40,10 @@ def test_touched_lot_wafers(spark, root, world):
     assert got == world.lot_history
 
 
+def test_lot_history_converts_the_lines_once(spark, root):
+    assert not [f for f in history.touched_lot_wafers(spark, root).inputFiles() if "_lines" in f]
+
+
 def test_wafer_item_stats(spark, root, world):
     groups = defaultdict(list)
     for k, row in world.data.items():
