@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wafermill.operators.summaries import lot_summary as _lot_summary
 from wafermill.operators.summaries import wafer_counts
 from wafermill.plans.replay import Replay
 from wafermill.schemas import WAFER_KEY
@@ -43,7 +42,7 @@ def lot_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def lot_wafer_count(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per lot: the number of summarised wafers, empty ones included."""
-    return _lot_summary(_replay(spark, landing_dir).wafers).select("project_id", "lot", "wafer_cnt")
+    return _replay(spark, landing_dir).lots.select("project_id", "lot", "wafer_cnt")
 
 
 def wafer_test_count(spark: SparkSession, landing_dir: str) -> DataFrame:
