@@ -176,6 +176,25 @@ def test_large_partition_is_written_as_several_files(spark, tmp_folder):
     assert spark.read.parquet(path).count() == 400_000
 
 
+def test_upsert_moves_rows_once_and_splits_large_partitions(spark, tmp_folder, monkeypatch):
+    from wafermill.operators import upsert
+
+    monkeypatch.setattr(upsert, "PART_ROWS", 1000)
+    written = []
+    overwrite = upsert._overwrite
+    monkeypatch.setattr(upsert, "_overwrite", lambda rows, *a: (written.append(rows), overwrite(rows, *a)))
+    path = os.path.join(tmp_folder, f"merged-{uuid.uuid4().hex[:6]}")
+    for load, first in ((1, 0), (2, 4000)):
+        batch = spark.range(first, first + 8000).selectExpr(
+            "if(id % 50 = 0, 'small', 'hot') as p", "id as k", f"{load} as v",
+            f"timestamp_seconds({load}) as _loaded_at", f"{load}L as _load_id", "1 as _line_no")
+        upsert.upsert_latest(spark, path, batch, ("k",), ("p",), batch.schema)
+    assert {tuple(r) for r in spark.read.parquet(path).groupBy("v").count().collect()} == {(1, 4000), (2, 8000)}
+    assert len([f for f in os.listdir(f"{path}/p=small") if f.endswith(".parquet")]) == 1
+    moved = written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(p#")
+    assert moved == 2  # the rows themselves, and the counts of the partitions
+
+
 def test_later_batches_leave_the_quarantine_of_earlier_ones(spark, tmp_folder, store):
     import glob
 
