@@ -5,7 +5,7 @@ import re
 import pytest
 from landing_builder import make_landing
 
-from wafermill.plans import analytics
+from wafermill.plans import analytics, history
 
 HEADER = "lot,wafer,x,y,measurement,value"
 # Two files with the same dies, made up for the test: one value of the second lies far from the others.
@@ -25,7 +25,7 @@ def moves_of_readings(df) -> int:
 
 
 @pytest.mark.parametrize("query", [
-    analytics.readings_with_structure])
+    analytics.readings_with_structure, history.retest_history])
 def test_readings_move_once(spark, root, query):
     assert moves_of_readings(query(spark, root)) == 1
 
