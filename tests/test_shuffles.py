@@ -25,7 +25,7 @@ def moves_of_readings(df) -> int:
 
 
 @pytest.mark.parametrize("query", [
-    analytics.wafer_item_quantiles_approx, analytics.readings_with_structure, history.retest_history])
+    analytics.robust_outliers, analytics.wafer_item_quantiles_approx, analytics.readings_with_structure, history.retest_history])
 def test_readings_move_once(spark, root, query):
     assert moves_of_readings(query(spark, root)) == 1
 
@@ -33,3 +33,9 @@ def test_readings_move_once(spark, root, query):
 def test_readings_are_not_sorted_before_they_move(spark, root):
     plan = analytics.readings_with_structure(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Sort \[_hash#\S+ ASC NULLS FIRST, project_id#\S+ ASC NULLS FIRST, lot#", plan)) == 1
+
+
+def test_outliers_and_retests_of_the_second_file(spark, root):
+    [far] = analytics.robust_outliers(spark, root).collect()
+    assert (far.x, far.value, far.median, far.mad) == (0, 500.0, 5.0, 2.0)
+    assert [r.x for r in history.retest_history(spark, root).where("changed").collect()] == [0]
