@@ -25,7 +25,7 @@ def moves_of_readings(df) -> int:
 
 
 @pytest.mark.parametrize("query", [
-    analytics.robust_outliers, analytics.wafer_item_quantiles_approx, analytics.readings_with_structure, history.retest_history])
+    analytics.robust_outliers, analytics.wafer_item_quantiles_approx, analytics.wafer_radial_profile, analytics.readings_with_structure, history.retest_history])
 def test_readings_move_once(spark, root, query):
     assert moves_of_readings(query(spark, root)) == 1
 
