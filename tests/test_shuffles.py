@@ -4,7 +4,9 @@ import re
 
 import pytest
 from landing_builder import make_landing
+from pyspark.sql import functions as F
 
+from wafermill.operators.patterns import mean_levels
 from wafermill.plans import analytics, history
 
 HEADER = "lot,wafer,x,y,measurement,value"
@@ -25,7 +27,8 @@ def moves_of_readings(df) -> int:
 
 
 @pytest.mark.parametrize("query", [
-    analytics.robust_outliers, analytics.wafer_item_quantiles_approx, analytics.wafer_radial_profile, analytics.readings_with_structure, history.retest_history])
+    analytics.robust_outliers, analytics.wafer_item_quantiles_approx, analytics.wafer_radial_profile, history.retest_history,
+    analytics.readings_with_structure])
 def test_readings_move_once(spark, root, query):
     assert moves_of_readings(query(spark, root)) == 1
 
@@ -39,3 +42,12 @@ def test_outliers_and_retests_of_the_second_file(spark, root):
     [far] = analytics.robust_outliers(spark, root).collect()
     assert (far.x, far.value, far.median, far.mad) == (0, 500.0, 5.0, 2.0)
     assert [r.x for r in history.retest_history(spark, root).where("changed").collect()] == [0]
+
+
+def test_series_of_lots_are_cut_in_several_tasks(spark):
+    lots = spark.range(600).select(
+        F.lit("p").alias("project_id"), F.concat(F.lit("m"), (F.col("id") % 60).cast("string")).alias("measurement"),
+        F.col("id").cast("string").alias("lot"), F.col("id").cast("double").alias("mean"),
+        F.struct(F.timestamp_seconds("id").alias("loaded_at"), F.col("id").alias("load_id")).alias("first"))
+    tasks = mean_levels(lots).select(F.spark_partition_id().alias("t")).distinct().count()
+    assert tasks > 8

@@ -113,4 +113,6 @@ def mean_levels(lots: DataFrame) -> DataFrame:
             "mean": [means[a:b].mean() for a, b in zip(starts, ends, strict=True)]})
 
     series = lots.select("project_id", "measurement", "lot", "mean", "first.loaded_at", "first.load_id")
-    return series.groupBy("project_id", "measurement").applyInPandas(run, LEVELS)
+    # The series are small but take time to cut, so they are dealt out by number, not by size.
+    tasks = 4 * lots.sparkSession.sparkContext.defaultParallelism
+    return series.repartition(tasks, "project_id", "measurement").groupBy("project_id", "measurement").applyInPandas(run, LEVELS)
