@@ -179,3 +179,20 @@ def test_distances_of_made_up_dies(spark, tmp_folder):
     assert {m for m, _ in groups} == {2, 3} and max(groups[(2, 67)])[1] == 0
     for (m, n), own in groups.items():
         assert len(own) == n and math.isclose(sum(d * d for d, _ in own), m * (n - 1), rel_tol=1e-9)
+
+
+def test_moments_of_neighbouring_dies_merge():
+    """Runs that break off between batches, and made-up values whose squares no double holds."""
+    import pyarrow as pa
+
+    from wafermill.operators.multivariate import GROUP, group_shape, run_moments
+
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(40, 2)) * [1e200, 1e-200]
+    keys = [pa.array(["p"] * 50), pa.array(["L"] * 50), pa.array(["d"] * 40 + ["e"] * 10), pa.array(["i"] * 50)]
+    rows = pa.RecordBatch.from_arrays([*keys, pa.array([*values, *rng.normal(size=(10, 3))])], names=[*GROUP, "values"])
+    runs = [r for batch in run_moments([rows[:15], rows[15:]]) for r in batch.to_pylist()]
+    assert [(r["dut_name"], r["n"]) for r in runs] == [("d", 15), ("d", 25), ("e", 10)]
+    n, mean, axes = group_shape(*(np.array([r[c] for r in runs[:2]]) for c in ("n", "mean", "scatter", "low", "high")))
+    distances = ((values - mean) @ np.array(axes).T) ** 2
+    assert n == 40 and math.isclose(distances.sum(), 2 * 39, rel_tol=1e-9)
