@@ -7,7 +7,7 @@ from landing_builder import make_landing
 from pyspark.sql import functions as F
 
 from wafermill.operators.patterns import mean_levels
-from wafermill.plans import analytics, history
+from wafermill.plans import analytics, history, ingest
 
 HEADER = "lot,wafer,x,y,measurement,value"
 # Two files with the same dies, made up for the test: one value of the second lies far from the others.
@@ -51,3 +51,13 @@ def test_series_of_lots_are_cut_in_several_tasks(spark):
         F.struct(F.timestamp_seconds("id").alias("loaded_at"), F.col("id").alias("load_id")).alias("first"))
     tasks = mean_levels(lots).select(F.spark_partition_id().alias("t")).distinct().count()
     assert tasks > 8
+
+
+def sorts_of_lines(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Sort \[load_id#\S+ ASC NULLS FIRST, line_no#\S+ ASC NULLS FIRST\]", plan))
+
+
+@pytest.mark.parametrize("query", [ingest.optional_strings])
+def test_lines_are_sorted_once_for_their_copies(spark, root, query):
+    assert sorts_of_lines(query(spark, root)) == 3  # one for each kind of file
