@@ -58,6 +58,6 @@ def sorts_of_lines(df) -> int:
     return len(re.findall(r"Sort \[load_id#\S+ ASC NULLS FIRST, line_no#\S+ ASC NULLS FIRST\]", plan))
 
 
-@pytest.mark.parametrize("query", [ingest.optional_strings])
+@pytest.mark.parametrize("query", [ingest.optional_strings, ingest.quarantine_by_header])
 def test_lines_are_sorted_once_for_their_copies(spark, root, query):
     assert sorts_of_lines(query(spark, root)) == 3  # one for each kind of file
