@@ -208,3 +208,15 @@ def test_later_batches_leave_the_quarantine_of_earlier_ones(spark, tmp_folder, s
     apply_landing(spark, root, store)
     assert first and first.items() <= rejected().items()
     assert {r["load_id"] for r in Store(spark, store).quarantine().collect()} == {100, 101}
+
+
+def test_converted_lines_are_stored_without_header_positions(spark, tmp_folder, monkeypatch):
+    from wafermill.session import Staging
+
+    stored = {}
+    keep = Staging.keep
+    monkeypatch.setattr(Staging, "keep", lambda self, df, name: (stored.update({name: df.columns}), keep(self, df, name))[1])
+    log = apply_landing(spark, make_landing(spark, tmp_folder, _landing_files()), os.path.join(tmp_folder, f"store-{uuid.uuid4().hex[:8]}"))
+    assert {r["load_id"]: r["accepted_lines"] for r in log.collect()} == {100: 1, 101: 3, 102: None, 103: 1, 104: 2, 105: 1}
+    assert {"duts", "test_items", "test_data"} <= set(stored)
+    assert not [c for columns in stored.values() for c in columns if c.startswith(("p_", "ps_")) or c.endswith("_defaulted")]
